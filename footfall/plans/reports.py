@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions import sketch
-from footfall.functions.times import Alignment, TimeRange, bucket_labels
+from footfall.functions.times import TimeRange, bucket_labels
 from footfall.operators import audits, popularity, web
 from footfall.operators.buckets import assign_buckets, filter_watchlist
-from footfall.operators.requests import attribute_by_log_cik, normalize_requests, quarantine_bad_requests
+from footfall.operators.requests import attribute_by_log_cik, quarantine_bad_requests
 from footfall.operators.rollups import (
     Rollups,
     build_rollups,
@@ -37,7 +37,7 @@ from footfall.sources.access_log import scan_access_logs
 from footfall.sources.catalog import ArchiveTables
 from footfall.sources.lookup import company_directory, company_name_history, scan_company_lookup
 from footfall.sources.watchlist import load_watchlist, watchlist_duplicates
-from footfall.functions.sketch import COARSE_LG_K, merge_registers_agg, register_sketch_aggs, registers_estimate
+from footfall.functions.sketch import COARSE_LG_K, register_sketch_aggs, registers_estimate
 
 DEMO_START = "2017-06-03 08:00"
 DEMO_END = "2017-06-16 08:00"
@@ -77,7 +77,7 @@ def normalize_requests_report(spark: SparkSession, root: str) -> DataFrame:
     return _inputs(spark, root).requests
 
 
-def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_bad_requests_report(spark: SparkSession, root: str) -> DataFrame:
     """Invalid data lines with their reason."""
     return quarantine_bad_requests(scan_access_logs(ArchiveTables(spark, root).access_log))
 
@@ -232,7 +232,7 @@ def company_sketches_report(spark: SparkSession, root: str, start: str = WEEK_ST
     """Hourly rows of the range's 20-company shortlist."""
     rollups = _rollups(spark, root)
     short = popularity.shortlist(rollups, _directory(spark, root), start, end)
-    return _no_sketch(popularity.company_sketches(rollups, short, start, end))
+    return popularity.company_sketches(rollups, short, start, end).select("date_time", "cik", "unique_requests")
 
 
 def range_uniques_report(spark: SparkSession, root: str, start: str = DEMO_START, end: str = DEMO_END) -> DataFrame:
