@@ -114,12 +114,10 @@ def bucket_labels(ts: Column, align: Alignment | str = Alignment.NEAREST) -> dic
     return {"hour": hour, "day": day, "month": month_from_day(day)}
 
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def epoch_millis(ts: Column) -> Column:
     """Milliseconds from 1970-01-01 00:00 to the naive time, read as UTC."""
-    return F.timestamp_diff("SECOND", _EPOCH, ts) * F.lit(1000)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("SECOND", epoch, ts) * F.lit(1000)
 
 
 BOUND_FORMAT = "%Y-%m-%d %H:%M"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.keys import log_company_key
@@ -22,8 +22,9 @@ def attribution_mismatch(requests: DataFrame) -> DataFrame:
     )
 
 
-def file_date(file_name=F.col("file_name")):
+def file_date(file_name: Column | None = None) -> Column:
     """The date a daily file is named for: the eight digits after ``log``."""
+    file_name = F.col("file_name") if file_name is None else file_name
     return F.try_to_date(F.regexp_extract(file_name, r"^log(\d{8})", 1), "yyyyMMdd")
 
 

@@ -98,21 +98,30 @@ def peak_scaled_series(points: DataFrame, selection: DataFrame, group: list | No
     ``points`` holds ``[*group], cik, date_time, unique_requests``;
     ``selection`` holds ``[*group], cik`` plus display columns. The peak is the
     largest count over all points of the same group (1 when there are none).
-    A selected company without points gets an empty series.
+    A selected company without points gets an empty series. Points are
+    gathered per company first and divided by the peak afterwards, so the
+    peak never has to travel with every point through the shuffle.
     """
     group = list(group or [])
+    point = F.struct(epoch_millis(F.col("date_time")).alias("epoch_ms"), F.col("unique_requests").alias("n"))
+    series = points.groupBy(*group, "cik").agg(
+        F.sort_array(F.collect_list(point)).alias("_points"), F.max("unique_requests").alias("_top")
+    )
     if group:
-        peaks = points.groupBy(*group).agg(F.max("unique_requests").alias("_peak"))
-        scaled = points.join(peaks, group)
+        peaks = series.groupBy(*group).agg(F.max("_top").alias("_peak"))
+        series = series.join(peaks, group)
         peak = F.col("_peak")
     else:
-        scaled = points
-        peak = F.coalesce(points.select(F.max("unique_requests")).scalar(), F.lit(1))
-    point = F.struct(
-        epoch_millis(F.col("date_time")).alias("epoch_ms"),
-        F.try_divide(F.col("unique_requests").cast("double"), peak.cast("double")).alias("value"),
+        series = series.withColumn("_peak", F.coalesce(points.select(F.max("unique_requests")).scalar(), F.lit(1)))
+        peak = F.col("_peak")
+    scaled = F.transform(
+        "_points",
+        lambda p: F.struct(
+            p["epoch_ms"].alias("epoch_ms"),
+            F.try_divide(p["n"].cast("double"), peak.cast("double")).alias("value"),
+        ),
     )
-    series = scaled.groupBy(*group, "cik").agg(F.sort_array(F.collect_list(point)).alias("data"))
+    series = series.select(*group, "cik", scaled.alias("data"))
     empty = F.array().cast("array<struct<epoch_ms:bigint,value:double>>")
     out = selection.join(series, [*group, "cik"], "left")
     return out.withColumn("data", F.coalesce(F.col("data"), empty))

@@ -41,7 +41,8 @@ def require_fields(df: DataFrame, fields=REQUIRED_FIELDS) -> DataFrame:
     return df
 
 
-def has_accession(accession: Column = F.col("accession")) -> Column:
+def has_accession(accession: Column | None = None) -> Column:
+    accession = F.col("accession") if accession is None else accession
     return F.coalesce(accession != "", F.lit(False))
 
 

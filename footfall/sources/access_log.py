@@ -49,12 +49,15 @@ def read_log_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def is_header_line(ip: Column = F.col("ip")) -> Column:
+def is_header_line(ip: Column | None = None) -> Column:
     """A header line holds its column names; its ``ip`` is the text ``ip``."""
+    ip = F.col("ip") if ip is None else ip
     return F.coalesce(ip == "ip", F.lit(False))
 
 
-def in_range_file(file_name: Column = F.col("file_name")) -> Column:
+def in_range_file(file_name: Column | None = None) -> Column:
+    """True for the daily files of 2010 through 2019."""
+    file_name = F.col("file_name") if file_name is None else file_name
     return F.coalesce(file_name.rlike(IN_RANGE_FILE), F.lit(False))
 
 
