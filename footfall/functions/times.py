@@ -1,9 +1,9 @@
 """Time expressions on naive timestamps (TIMESTAMP_NTZ).
 
 Log times carry no zone, so every label here is a naive timestamp and no
-session time zone ever applies. Bucket labels are computed from seconds since
-midnight with ``timestampadd``, which keeps the NTZ type (``date_trunc`` would
-turn it into a zoned timestamp).
+session time zone ever applies. Bucket labels are computed from whole seconds
+since 1970-01-01 00:00 with ``timestampdiff`` / ``timestampadd``, which keep
+the NTZ type (``date_trunc`` would turn it into a zoned timestamp).
 
 Two alignments exist:
 
@@ -51,31 +51,38 @@ def midnight(ts: Column) -> Column:
     return ts.cast("date").cast("timestamp_ntz")
 
 
-def _second_of_day(ts: Column) -> Column:
-    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
-def _add_seconds(seconds: Column, ts: Column) -> Column:
-    return F.timestamp_add("SECOND", seconds, ts)
+def epoch_seconds(ts: Column) -> Column:
+    """Whole seconds from 1970-01-01 00:00 to the naive time."""
+    return F.timestamp_diff("SECOND", _epoch(), ts)
+
+
+def from_epoch_seconds(seconds: Column) -> Column:
+    return F.timestamp_add("SECOND", seconds, _epoch())
 
 
 def round_to_width(ts: Column, width_seconds: int) -> Column:
     """Nearest multiple of ``width_seconds`` counted from midnight, halves up.
 
-    The width must divide a day. With a width of a day the label is the
-    nearest midnight.
+    The width must divide a day, so multiples counted from the epoch are also
+    multiples counted from every midnight. The label refers to ``ts`` once,
+    which keeps the expression small when Catalyst inlines it into filters.
+    With a width of a day the label is the nearest midnight.
     """
     _check_width(width_seconds)
     half = width_seconds // 2
-    steps = F.floor((_second_of_day(ts) + F.lit(half)) / F.lit(width_seconds))
-    return _add_seconds((steps * width_seconds).cast("long"), midnight(ts))
+    steps = F.floor((epoch_seconds(ts) + F.lit(half)) / F.lit(width_seconds))
+    return from_epoch_seconds((steps * width_seconds).cast("long"))
 
 
 def floor_to_width(ts: Column, width_seconds: int) -> Column:
     """Largest multiple of ``width_seconds`` from midnight not after ``ts``."""
     _check_width(width_seconds)
-    steps = F.floor(_second_of_day(ts) / F.lit(width_seconds))
-    return _add_seconds((steps * width_seconds).cast("long"), midnight(ts))
+    steps = F.floor(epoch_seconds(ts) / F.lit(width_seconds))
+    return from_epoch_seconds((steps * width_seconds).cast("long"))
 
 
 def _check_width(width_seconds: int) -> None:
@@ -116,8 +123,7 @@ def bucket_labels(ts: Column, align: Alignment | str = Alignment.NEAREST) -> dic
 
 def epoch_millis(ts: Column) -> Column:
     """Milliseconds from 1970-01-01 00:00 to the naive time, read as UTC."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("SECOND", epoch, ts) * F.lit(1000)
+    return epoch_seconds(ts) * F.lit(1000)
 
 
 BOUND_FORMAT = "%Y-%m-%d %H:%M"

@@ -22,16 +22,18 @@ from footfall.operators.rollups import (
     Rollups,
     build_rollups,
     calendar_rollups,
+    daily_uniques,
     document_uniques,
     exact_uniques,
     hourly_bytes,
     hourly_uniques,
+    monthly_uniques,
     rollup_row_counts,
     traffic_profile,
     weekly_uniques,
 )
 from footfall.plans.rollup_job import LogInputs, prepare, run_directory_job, run_rollup_job
-from footfall.plans.workspace import fresh_dir
+from footfall.plans.workspace import fresh_dir, shared_root
 from footfall.sources import store
 from footfall.sources.access_log import scan_access_logs
 from footfall.sources.catalog import ArchiveTables
@@ -53,7 +55,17 @@ def _inputs(spark: SparkSession, root: str) -> LogInputs:
 
 
 def _rollups(spark: SparkSession, root: str, lg_k: int = sketch.DEFAULT_LG_K) -> Rollups:
-    return build_rollups(_inputs(spark, root).watched, lg_k)
+    """Rollups of the log, with the hourly rollup computed once.
+
+    Reports read the rollups in several branches (grains, shortlists, edges of
+    ranges). The hourly rollup, the only stage that touches the log, is
+    checkpointed to the shared checkpoint folder, so every branch starts from
+    it and a lost executor never sends a branch back to the log.
+    """
+    shared_root(spark)
+    hourly = hourly_uniques(_inputs(spark, root).watched, lg_k).checkpoint(eager=True)
+    daily = daily_uniques(hourly)
+    return Rollups(hourly, daily, monthly_uniques(daily), lg_k=lg_k)
 
 
 def _directory(spark: SparkSession, root: str) -> DataFrame:
@@ -174,8 +186,7 @@ def document_uniques_report(spark: SparkSession, root: str) -> DataFrame:
 
 def rollup_row_counts_report(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the byte series and the three rollups."""
-    inputs = _inputs(spark, root)
-    return rollup_row_counts(hourly_bytes(inputs.requests), build_rollups(inputs.watched))
+    return rollup_row_counts(hourly_bytes(_inputs(spark, root).requests), _rollups(spark, root))
 
 
 def sketch_registers_report(spark: SparkSession, root: str, lg_k: int = COARSE_LG_K) -> DataFrame:
@@ -280,7 +291,7 @@ def company_audience_overlap_report(spark: SparkSession, root: str, start: str =
 def watchlist_range_summary_report(spark: SparkSession, root: str, start: str = DEMO_START, end: str = DEMO_END) -> DataFrame:
     """Every watched company side by side: requests, summed score and distinct visitors in a range."""
     inputs = _inputs(spark, root)
-    rollups = build_rollups(inputs.watched)
+    rollups = _rollups(spark, root)
     rng = TimeRange.of(start, end)
     hour = bucket_labels(F.col("ts"))["hour"]
     counts = (
@@ -349,7 +360,7 @@ def ingest_file_summary_report(spark: SparkSession, root: str) -> DataFrame:
 def sketch_accuracy_audit_report(spark: SparkSession, root: str) -> DataFrame:
     """Per grain, how far the rollup estimates stray from exact counts."""
     watched = _inputs(spark, root).watched
-    estimates = build_rollups(watched).stacked()
+    estimates = _rollups(spark, root).stacked()
     exact = audits.exact_bucket_uniques(assign_buckets(watched))
     return audits.sketch_accuracy_audit(estimates, exact)
 
@@ -410,8 +421,6 @@ def rollup_store_roundtrip_report(spark: SparkSession, root: str, out_root: str
     t = ArchiveTables(spark, root)
     run_rollup_job(t.access_log, t.watchlist_lines, out_root).collect()
     stored = store.read_rollups(spark, out_root)
-    from footfall.operators.rollups import daily_uniques, monthly_uniques
-
     re_daily = daily_uniques(stored.hourly, stored.align).select("date_time", "cik", F.col("unique_requests").alias("remerged"))
     re_monthly = monthly_uniques(stored.daily).select("date_time", "cik", F.col("unique_requests").alias("remerged"))
     hourly = stored.hourly.select(F.lit("hourly").alias("grain"), "date_time", "cik", "unique_requests", F.lit(None).cast("long").alias("remerged"))

@@ -46,7 +46,21 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_log_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a log already landed as a table of the 15 string fields and ``file_name``."""
-    return spark.read.parquet(path)
+    return spread_small_scan(spark.read.parquet(path))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files give fewer splits than cores.
+
+    A log of many daily files already splits into far more tasks than cores,
+    and is returned unchanged. A small log landed as a single row group would
+    otherwise be parsed, validated and sketched by one task; a round-robin
+    repartition lets every core share that work.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def is_header_line(ip: Column | None = None) -> Column:
