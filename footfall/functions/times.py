@@ -1,9 +1,11 @@
 """Time expressions on naive timestamps (TIMESTAMP_NTZ).
 
 Log times carry no zone, so every label here is a naive timestamp and no
-session time zone ever applies. Bucket labels are computed from whole seconds
-since 1970-01-01 00:00 with ``timestampdiff`` / ``timestampadd``, which keep
-the NTZ type (``date_trunc`` would turn it into a zoned timestamp).
+session time zone ever applies. Labels are built from the date and clock
+fields plus day-time intervals, the only arithmetic on TIMESTAMP_NTZ that is
+free of the session zone: ``date_trunc`` turns the value into a zoned
+timestamp, and ``timestampadd`` / ``timestampdiff`` shift times that fall in
+the zone's daylight-saving gap.
 
 Two alignments exist:
 
@@ -51,38 +53,52 @@ def midnight(ts: Column) -> Column:
     return ts.cast("date").cast("timestamp_ntz")
 
 
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def second_of_day(ts: Column) -> Column:
+    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
 
-def epoch_seconds(ts: Column) -> Column:
-    """Whole seconds from 1970-01-01 00:00 to the naive time."""
-    return F.timestamp_diff("SECOND", _epoch(), ts)
+def plus_seconds(ts: Column, seconds) -> Column:
+    """``ts`` moved by a number of seconds, as naive wall-clock arithmetic.
+
+    Adding a day-time interval to a naive timestamp involves no zone, unlike
+    ``timestampadd``, which moves labels in the daylight-saving gap of the
+    session zone.
+    """
+    secs = seconds if isinstance(seconds, Column) else F.lit(seconds)
+    return ts + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs.cast("decimal(18,6)"))
+
 
+def plus_hours(ts: Column, hours: int) -> Column:
+    return plus_seconds(ts, hours * 3600)
 
-def from_epoch_seconds(seconds: Column) -> Column:
-    return F.timestamp_add("SECOND", seconds, _epoch())
+
+def plus_days(ts: Column, days: int) -> Column:
+    return plus_seconds(ts, days * SECONDS_PER_DAY)
+
+
+def epoch_seconds(ts: Column) -> Column:
+    """Whole seconds from 1970-01-01 00:00 to the naive time, from its date and clock fields."""
+    days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * SECONDS_PER_DAY + second_of_day(ts)
 
 
 def round_to_width(ts: Column, width_seconds: int) -> Column:
     """Nearest multiple of ``width_seconds`` counted from midnight, halves up.
 
-    The width must divide a day, so multiples counted from the epoch are also
-    multiples counted from every midnight. The label refers to ``ts`` once,
-    which keeps the expression small when Catalyst inlines it into filters.
-    With a width of a day the label is the nearest midnight.
+    The width must divide a day. With a width of a day the label is the
+    nearest midnight.
     """
     _check_width(width_seconds)
     half = width_seconds // 2
-    steps = F.floor((epoch_seconds(ts) + F.lit(half)) / F.lit(width_seconds))
-    return from_epoch_seconds((steps * width_seconds).cast("long"))
+    steps = F.floor((second_of_day(ts) + F.lit(half)) / F.lit(width_seconds))
+    return plus_seconds(midnight(ts), steps * width_seconds)
 
 
 def floor_to_width(ts: Column, width_seconds: int) -> Column:
     """Largest multiple of ``width_seconds`` from midnight not after ``ts``."""
     _check_width(width_seconds)
-    steps = F.floor(epoch_seconds(ts) / F.lit(width_seconds))
-    return from_epoch_seconds((steps * width_seconds).cast("long"))
+    steps = F.floor(second_of_day(ts) / F.lit(width_seconds))
+    return plus_seconds(midnight(ts), steps * width_seconds)
 
 
 def _check_width(width_seconds: int) -> None:

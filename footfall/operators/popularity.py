@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import sketch
-from footfall.functions.times import Alignment, TimeRange, bound_literal, day_from_hour, epoch_millis, month_from_day
+from footfall.functions.times import Alignment, TimeRange, bound_literal, day_from_hour, epoch_millis, month_from_day, plus_hours
 from footfall.operators.rollups import Rollups
 
 DAILY_AFTER = _dt.timedelta(days=7)
@@ -177,7 +177,7 @@ def multigrain_cover(rollups: Rollups, start, end) -> DataFrame:
     offset = 12 if rollups.align is Alignment.NEAREST else 0
 
     def hours(col: Column, n: int) -> Column:
-        return F.timestamp_add("HOUR", F.lit(n), col)
+        return plus_hours(col, n)
 
     def month_whole(m: Column) -> Column:
         next_month = F.add_months(m.cast("date"), 1).cast("timestamp_ntz")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import sketch
-from footfall.functions.times import Alignment, bucket_labels, day_from_hour, month_from_day, week_from_day
+from footfall.functions.times import Alignment, bucket_labels, day_from_hour, month_from_day, plus_days, week_from_day
 
 GRAINS = ("hourly", "daily", "monthly")
 ROLLUP_COLUMNS = ("date_time", "cik", "hll", "unique_requests")
@@ -97,7 +97,7 @@ def weekly_uniques(daily: DataFrame) -> DataFrame:
         F.col("date_time").alias("week"), "cik", "unique_requests"
     )
     prior = weekly.select(
-        F.timestamp_add("DAY", F.lit(7), F.col("week")).alias("week"),
+        plus_days(F.col("week"), 7).alias("week"),
         "cik",
         F.col("unique_requests").alias("previous"),
     )

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.keys import strip_ws
-from footfall.functions.times import midnight, month_from_day
+from footfall.functions.times import epoch_seconds, midnight, month_from_day, plus_days, plus_hours
 from footfall.operators.popularity import DAILY_AFTER, DEFAULT_K, peak_scaled_series, rank_top_per
 from footfall.operators.rollups import Rollups
 
@@ -43,7 +43,7 @@ def parse_ui_requests(requests: DataFrame, daily_after=DAILY_AFTER) -> DataFrame
         F.size("check").cast("int").alias("n_checked"),
     )
     both = F.col("_s").isNotNull() & F.col("_e").isNotNull()
-    span = F.timestamp_diff("SECOND", F.col("_s"), F.col("_e"))
+    span = epoch_seconds(F.col("_e")) - epoch_seconds(F.col("_s"))
     valid = both & (F.col("_e") >= F.col("_s"))
     return parsed.select(
         "request_id",
@@ -75,9 +75,7 @@ def _block_of(grain: Column, label: Column) -> Column:
 def _block_last(grain: Column, block: Column) -> Column:
     """Last possible label of a block."""
     next_month = F.add_months(block.cast("date"), 1).cast("timestamp_ntz")
-    return F.when(grain == "daily", F.timestamp_add("DAY", F.lit(-1), next_month)).otherwise(
-        F.timestamp_add("HOUR", F.lit(23), block)
-    )
+    return F.when(grain == "daily", plus_days(next_month, -1)).otherwise(plus_hours(block, 23))
 
 
 def _stacked_rows(rollups: Rollups, grains=("hourly", "daily")) -> DataFrame:

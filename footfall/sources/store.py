@@ -22,7 +22,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.times import Alignment, TimeRange, bound_literal
+from footfall.functions.times import Alignment, TimeRange, bound_literal, plus_days
 from footfall.operators.rollups import GRAINS, Rollups
 
 PARTITION = "bucket_month"
@@ -54,7 +54,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def with_partition(df: DataFrame) -> DataFrame:
-    return df.withColumn(PARTITION, F.date_format(F.col("date_time"), "yyyy-MM"))
+    return df.withColumn(PARTITION, F.date_format(F.col("date_time").cast("date"), "yyyy-MM"))
 
 
 def write_rollups(rollups: Rollups, root: str) -> None:
@@ -90,8 +90,8 @@ def read_grain(spark: SparkSession, root: str, grain: str, start=None, end=None)
     df = read_table(spark, root, f"uniques_{grain}")
     if start is not None and end is not None:
         rng = TimeRange.of(start, end)
-        lo = F.date_format(F.timestamp_add("DAY", F.lit(-1), bound_literal(rng.start)), "yyyy-MM")
-        hi = F.date_format(F.timestamp_add("DAY", F.lit(1), bound_literal(rng.end)), "yyyy-MM")
+        lo = F.date_format(plus_days(bound_literal(rng.start), -1).cast("date"), "yyyy-MM")
+        hi = F.date_format(plus_days(bound_literal(rng.end), 1).cast("date"), "yyyy-MM")
         df = df.where(F.col(PARTITION).between(lo, hi)).where(rng.contains(F.col("date_time")))
     return df.select("date_time", "cik", "hll", "unique_requests")
 
