@@ -34,6 +34,11 @@ def _continue(body: str) -> str:
     return "\n" + "\n".join(lines) + "\n"
 
 
+def with_prelude(body: str) -> str:
+    """A complete statement: the shared relations followed by ``body``."""
+    return _read(PRELUDE) + _continue(body)
+
+
 def oracle_queries() -> dict[str, str]:
     """Report name to a complete DuckDB statement."""
     prelude = _read(PRELUDE)
