@@ -427,3 +427,14 @@ def rollup_store_roundtrip_report(spark: SparkSession, root: str, out_root: str
     daily = stored.daily.join(re_daily, ["date_time", "cik"], "left").select(F.lit("daily").alias("grain"), "date_time", "cik", "unique_requests", "remerged")
     monthly = stored.monthly.join(re_monthly, ["date_time", "cik"], "left").select(F.lit("monthly").alias("grain"), "date_time", "cik", "unique_requests", "remerged")
     return hourly.unionByName(daily).unionByName(monthly)
+
+
+def daily_ingest_upsert_report(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Ingest the log one daily file at a time into a fresh store and return the stored rollup rows."""
+    from footfall.plans import ingest
+
+    out_root = out_root or fresh_dir(spark, "ingest")
+    t = ArchiveTables(spark, root)
+    raw_log = spark.read.parquet(t.path("access_log"))
+    ingest.ingest_daily_files(spark, raw_log, load_watchlist(t.watchlist_lines), out_root)
+    return _no_sketch(ingest.stored_rollups(spark, out_root).stacked())
