@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions import sketch
+from footfall.functions.times import bucket_labels
+
 from footfall.functions.keys import log_company_key
 from footfall.operators.buckets import watched_keys
 from footfall.operators.requests import bad_reason, company_of
@@ -122,3 +125,42 @@ def sketch_accuracy_audit(estimates: DataFrame, exact: DataFrame) -> DataFrame:
         F.max(rel).alias("max_rel_error"),
         F.avg(rel).alias("mean_rel_error"),
     )
+
+
+def is_crawler(flag: Column) -> Column:
+    """The log's crawler flag, written as a float (``1.0``)."""
+    return F.coalesce(flag.try_cast("double") == 1.0, F.lit(False))
+
+
+def top_visitors(valid_lines: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` visitor ids with the most valid requests, with their share of all requests.
+
+    A handful of crawler addresses can carry a large part of the traffic, and
+    they count as visitors in every distinct-visitor figure; this report shows
+    who they are. Per-visitor counts are a partial + final aggregation; the
+    total comes from a one-row aggregate, so no row is gathered in one place.
+    """
+    per_ip = valid_lines.groupBy("ip").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(is_crawler(F.col("crawler"))).alias("crawler_requests"),
+        F.count_distinct(F.substring_index("accession", "-", 1)).alias("companies"),
+    )
+    total = valid_lines.select(F.count(F.lit(1))).scalar()
+    ordered = [F.col("requests").desc(), F.col("ip").asc()]
+    top = per_ip.orderBy(*ordered).limit(k)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*ordered)).cast("int"))
+    return ranked.select(
+        "rank", "ip", "requests", F.round(F.col("requests") / total, 6).alias("share"), "crawler_requests", "companies"
+    )
+
+
+def crawler_share(watched_lines: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Per watched company and day label: requests and distinct visitors, with and without crawler-flagged requests."""
+    crawler = is_crawler(F.col("crawler"))
+    day = bucket_labels(F.col("ts"))["day"]
+    return watched_lines.groupBy(day.alias("date_time"), F.col("company").alias("cik")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(crawler).alias("crawler_requests"),
+        sketch.estimate(sketch.sketch_agg("ip", lg_k)).alias("unique_requests"),
+        sketch.estimate(sketch.sketch_agg(F.when(~crawler, F.col("ip")), lg_k)).alias("human_unique_requests"),
+    )

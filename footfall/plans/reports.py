@@ -438,3 +438,28 @@ def daily_ingest_upsert_report(spark: SparkSession, root: str, out_root: str | N
     raw_log = spark.read.parquet(t.path("access_log"))
     ingest.ingest_daily_files(spark, raw_log, load_watchlist(t.watchlist_lines), out_root)
     return _no_sketch(ingest.stored_rollups(spark, out_root).stacked())
+
+
+def _valid_lines_with_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Valid data lines with their company, time and crawler flag."""
+    from footfall.functions.times import parse_log_time
+    from footfall.operators.requests import bad_reason
+
+    lines = scan_access_logs(ArchiveTables(spark, root).access_log)
+    return lines.where(bad_reason(lines).isNull()).select(
+        "ip", "accession", "crawler",
+        parse_log_time(F.col("date"), F.col("time")).alias("ts"),
+        F.substring_index("accession", "-", 1).alias("company"),
+    )
+
+
+def top_visitors_report(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The visitor ids with the most valid requests and their share of all traffic."""
+    return audits.top_visitors(_valid_lines_with_flags(spark, root), k)
+
+
+def crawler_share_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily requests and distinct visitors of watched companies, with and without crawler traffic."""
+    t = ArchiveTables(spark, root)
+    watched = filter_watchlist(_valid_lines_with_flags(spark, root), load_watchlist(t.watchlist_lines))
+    return audits.crawler_share(watched)

@@ -96,10 +96,14 @@ def read_grain(spark: SparkSession, root: str, grain: str, start=None, end=None)
     return df.select("date_time", "cik", "hll", "unique_requests")
 
 
-def read_rollups(spark: SparkSession, root: str) -> Rollups:
-    """The three stored rollups with the settings they were built with."""
+def read_rollups(spark: SparkSession, root: str, start=None, end=None) -> Rollups:
+    """The three stored rollups with the settings they were built with.
+
+    With a range, each grain reads only the month partitions around it; the
+    query layer's own range filter then picks the exact labels.
+    """
     align, lg_k = read_settings(spark, root)
-    parts = {g: read_grain(spark, root, g) for g in GRAINS}
+    parts = {g: read_grain(spark, root, g, start, end) for g in GRAINS}
     return Rollups(parts["hourly"], parts["daily"], parts["monthly"], align, lg_k)
 
 
