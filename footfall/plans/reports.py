@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions import sketch
-from footfall.functions.times import TimeRange, bucket_labels
+from footfall.functions.times import Alignment, TimeRange, bucket_labels
 from footfall.operators import audits, popularity, web
 from footfall.operators.buckets import assign_buckets, filter_watchlist
 from footfall.operators.requests import attribute_by_log_cik, quarantine_bad_requests
 from footfall.operators.rollups import (
     Rollups,
     build_rollups,
-    calendar_rollups,
     daily_uniques,
     document_uniques,
     exact_uniques,
@@ -32,7 +31,7 @@ from footfall.operators.rollups import (
     traffic_profile,
     weekly_uniques,
 )
-from footfall.plans.rollup_job import LogInputs, prepare, run_directory_job, run_rollup_job
+from footfall.plans.rollup_job import LogInputs, checkpointed_rollups, prepare, run_directory_job, run_rollup_job
 from footfall.plans.workspace import fresh_dir, shared_root
 from footfall.sources import store
 from footfall.sources.access_log import scan_access_logs
@@ -54,18 +53,9 @@ def _inputs(spark: SparkSession, root: str) -> LogInputs:
     return prepare(t.access_log, t.watchlist_lines)
 
 
-def _rollups(spark: SparkSession, root: str, lg_k: int = sketch.DEFAULT_LG_K) -> Rollups:
-    """Rollups of the log, with the hourly rollup computed once.
-
-    Reports read the rollups in several branches (grains, shortlists, edges of
-    ranges). The hourly rollup, the only stage that touches the log, is
-    checkpointed to the shared checkpoint folder, so every branch starts from
-    it and a lost executor never sends a branch back to the log.
-    """
-    shared_root(spark)
-    hourly = hourly_uniques(_inputs(spark, root).watched, lg_k).checkpoint(eager=True)
-    daily = daily_uniques(hourly)
-    return Rollups(hourly, daily, monthly_uniques(daily), lg_k=lg_k)
+def _rollups(spark: SparkSession, root: str, lg_k: int = sketch.DEFAULT_LG_K, align: Alignment | str = Alignment.NEAREST) -> Rollups:
+    """Rollups of the log, with the hourly rollup computed once (see ``checkpointed_rollups``)."""
+    return checkpointed_rollups(_inputs(spark, root).watched, lg_k, align)
 
 
 def _directory(spark: SparkSession, root: str) -> DataFrame:
@@ -159,7 +149,7 @@ def weekly_uniques_report(spark: SparkSession, root: str) -> DataFrame:
 
 def calendar_rollups_report(spark: SparkSession, root: str) -> DataFrame:
     """Hourly, daily and monthly estimates in calendar buckets."""
-    return calendar_rollups(_inputs(spark, root).watched)
+    return _rollups(spark, root, align=Alignment.FLOOR).stacked()
 
 
 def hourly_uniques_by_log_cik_report(spark: SparkSession, root: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 ``run_rollup_job`` is the whole batch: daily log files and the watchlist in;
 the quarantine, the hourly byte series and the hourly, daily and monthly
-sketch rollups out. The hourly rollup is written first and the daily rollup is
-merged from the written hourly table (and the monthly from the daily), so each
-stage reads the previous stage's small output instead of recomputing it, and a
-lost executor never forces a rescan of the log.
+sketch rollups out. The log is aggregated once, into an hourly traffic table
+per company (requests, bytes, and a visitor sketch for watched companies);
+the byte series and the hourly rollup are derived from that table, the daily
+rollup is merged from the written hourly table and the monthly from the daily.
+Each stage reads the previous stage's small output instead of recomputing it,
+and a lost executor never forces a rescan of the log.
 """
 
 from __future__ import annotations
@@ -19,13 +21,30 @@ from footfall.functions import sketch
 from footfall.functions.times import Alignment
 from footfall.operators.buckets import filter_watchlist
 from footfall.operators.requests import OnBad, normalize_requests, quarantine_bad_requests
-from footfall.operators.rollups import GRAINS, Rollups, build_rollups, daily_uniques, hourly_bytes, hourly_uniques, monthly_uniques
+from footfall.operators.rollups import (
+    GRAINS,
+    Rollups,
+    build_rollups,
+    bytes_from_traffic,
+    daily_uniques,
+    hourly_from_traffic,
+    hourly_traffic,
+    hourly_uniques,
+    monthly_uniques,
+)
+from footfall.plans.workspace import shared_root
 from footfall.sources import store
 from footfall.sources.access_log import scan_access_logs
 from footfall.sources.lookup import company_directory, scan_company_lookup
 from footfall.sources.watchlist import load_watchlist
 
 
+# Requests, bytes and watched-visitor sketch per hour label and company, for
+# all companies: the one table written from the log, from which the byte
+# series and the hourly rollup are both derived.
+TRAFFIC = "traffic_hourly"
+
+
 @dataclass(frozen=True)
 class LogInputs:
     """Typed inputs shared by the log jobs."""
@@ -55,6 +74,23 @@ def log_rollups(
     return build_rollups(prepare(raw_log, watchlist_lines, on_bad).watched, lg_k, align)
 
 
+def checkpointed_rollups(
+    watched: DataFrame, lg_k: int = sketch.DEFAULT_LG_K, align: Alignment | str = Alignment.NEAREST
+) -> Rollups:
+    """Rollups whose hourly stage is computed once and checkpointed.
+
+    The hourly rollup is the only stage that reads the requests; it is written
+    to the session's shared checkpoint folder, and the daily and monthly
+    rollups (and every branch of a query that uses several grains) start from
+    it, so no branch goes back to the log and a lost executor costs no rescan.
+    """
+    shared_root(watched.sparkSession)
+    align = Alignment(align)
+    hourly = hourly_uniques(watched, lg_k, align).checkpoint(eager=True)
+    daily = daily_uniques(hourly, align)
+    return Rollups(hourly, daily, monthly_uniques(daily), align, lg_k)
+
+
 def run_rollup_job(
     raw_log: DataFrame,
     watchlist_lines: DataFrame,
@@ -74,10 +110,12 @@ def run_rollup_job(
     inputs = prepare(raw_log, watchlist_lines, on_bad)
     if OnBad(on_bad) is OnBad.DROP:
         store.write_table(quarantine_bad_requests(inputs.lines), out_root, "quarantine")
-    store.write_table(hourly_bytes(inputs.requests, align), out_root, "bytes_hourly")
     store.write_settings(spark, out_root, align, lg_k)
 
-    store.write_grain(hourly_uniques(inputs.watched, lg_k, align), out_root, "hourly")
+    store.write_table(hourly_traffic(inputs.requests, inputs.watchlist, lg_k, align), out_root, TRAFFIC)
+    traffic = store.read_table(spark, out_root, TRAFFIC)
+    store.write_table(bytes_from_traffic(traffic), out_root, "bytes_hourly")
+    store.write_grain(hourly_from_traffic(traffic), out_root, "hourly")
     hourly = store.read_grain(spark, out_root, "hourly")
     store.write_grain(daily_uniques(hourly, align), out_root, "daily")
     daily = store.read_grain(spark, out_root, "daily")

@@ -5,6 +5,8 @@ Layout under ``root``:
 - ``uniques_hourly``, ``uniques_daily``, ``uniques_monthly``: ``date_time,
   cik, hll, unique_requests`` partitioned by ``bucket_month`` (``yyyy-MM`` of
   the label), so range reads prune whole months;
+- ``traffic_hourly``: per hour label and company (all companies), requests,
+  bytes and, for watched companies, the visitor sketch;
 - ``bytes_hourly``: ``date_time, size``;
 - ``quarantine``: invalid log lines with their reason;
 - ``settings``: the alignment and sketch precision the rollups were built with,
@@ -67,7 +69,14 @@ def write_rollups(rollups: Rollups, root: str) -> None:
 
 
 def write_grain(rows: DataFrame, root: str, grain: str) -> None:
-    write_table(with_partition(rows.select("date_time", "cik", "hll", "unique_requests")), root, f"uniques_{grain}", PARTITION)
+    """Replace one rollup table, clustered so each month partition gets few, well-sized files.
+
+    The ``rebalance`` hint lets adaptive execution split a heavy month over
+    several tasks and merge light ones, instead of every task writing a small
+    file into every month it holds.
+    """
+    rows = with_partition(rows.select("date_time", "cik", "hll", "unique_requests")).hint("rebalance", PARTITION)
+    write_table(rows, root, f"uniques_{grain}", PARTITION)
 
 
 def write_settings(spark: SparkSession, root: str, align: Alignment, lg_k: int) -> None:
