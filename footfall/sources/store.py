@@ -42,7 +42,12 @@ def _committed(spark: SparkSession, path: str) -> bool:
 
 
 def write_table(df: DataFrame, root: str, name: str, partition: str | None = None) -> None:
-    writer = df.write.mode("overwrite")
+    """Replace a table whole, whatever the session's partition overwrite mode.
+
+    Static overwrite removes every old partition (dynamic overwrite would keep
+    months the new data lacks) and commits with a ``_SUCCESS`` marker.
+    """
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition:
         writer = writer.partitionBy(partition)
     writer.parquet(table_path(root, name))
