@@ -209,3 +209,11 @@ def rollup_row_counts(bytes_hourly: DataFrame, rollups: Rollups) -> DataFrame:
 
 def _with_estimate(df: DataFrame) -> DataFrame:
     return df.withColumn("unique_requests", sketch.estimate("hll"))
+
+
+def company_bytes(watched: DataFrame, align: Alignment | str = Alignment.NEAREST) -> DataFrame:
+    """Bytes served and requests per watched company and day label (days from hour labels)."""
+    day = bucket_labels(F.col("ts"), align)["day"]
+    return watched.groupBy(day.alias("date_time"), F.col("company").alias("cik")).agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("size").alias("size")
+    )

@@ -452,3 +452,10 @@ def crawler_share_report(spark: SparkSession, root: str) -> DataFrame:
     t = ArchiveTables(spark, root)
     watched = filter_watchlist(_valid_lines_with_flags(spark, root), load_watchlist(t.watchlist_lines))
     return audits.crawler_share(watched)
+
+
+def company_bytes_report(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes served and requests per watched company and day."""
+    from footfall.operators.rollups import company_bytes
+
+    return company_bytes(_inputs(spark, root).watched)
