@@ -70,7 +70,7 @@ def shingle_levels(texts: DataFrame, width: int) -> np.ndarray:
 def _signatures(levels: np.ndarray, width: int, percent: int) -> Callable:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sets, groups, prefixes = [], [], [], []
+            sizes, sets, groups, prefixes, parities = [], [], [], [], []
             for found in _shingles(batch, width):
                 found = np.unique(found)
                 n = len(found)
@@ -80,29 +80,53 @@ def _signatures(levels: np.ndarray, width: int, percent: int) -> Callable:
                 sets.append(blake2b(found.tobytes(), digest_size=16).digest())
                 groups.append(blake2b(prefix.tobytes(), digest_size=16).digest())
                 prefixes.append(prefix.view(np.int64))
-            ends = np.cumsum([0, *map(len, prefixes)])
-            values = pa.array(np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64))
+                parities.append(parity_bits(found))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(groups, pa.binary()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)],
-                ["id", "size", "set_key", "group_key", "prefix"],
+                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(groups, pa.binary()), _lists(prefixes), _lists(parities)],
+                ["id", "size", "set_key", "group_key", "prefix", "parity"],
             )
 
     return sign
 
 
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, arrays)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(arrays) if arrays else np.zeros(0, np.int64)))
+
+
+def parity_bits(found: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each bit of a bitmap with at least two bits a shingle."""
+    size = max(64, 1 << (2 * len(found) - 1).bit_length()) if len(found) else 64
+    odd = np.bincount((found & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def _full_sets(width: int) -> Callable:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.unique(x).view(np.int64) for x in _shingles(batch, width)]
-            ends = np.cumsum([0, *map(len, found)])
-            values = pa.array(np.concatenate(found) if found else np.zeros(0, np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], ["id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), _lists(found)], ["id", "shingles"])
 
     return sets
 
 
-def verified_links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def possible_links(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs(a, b)`` whose parity bitmaps don't rule out enough similarity."""
+    side = lambda x, size, bits: signed.select(F.col("id").alias(x), F.col("size").alias(size), F.col("parity").alias(bits))
+    # A bitmap folds to half its length by the exclusive or of its halves.
+    half = lambda x: (F.size(x) / 2).cast("int")
+    folded = lambda x: F.zip_with(F.slice(x, F.lit(1), half(x)), F.slice(x, half(x) + 1, half(x)), lambda a, b: a.bitwiseXOR(b))
+    fitted = lambda x, y: F.when(F.size(x) > F.size(y), folded(x)).otherwise(F.col(x))
+    differ = F.aggregate(F.zip_with(fitted("x", "y"), fitted("y", "x"), lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, m: n + m)
+    both = pairs.join(side("a", "m", "x"), "a").join(side("b", "n", "y"), "b")
+    # Linked sets have similar sizes, so their bitmaps differ in length by one fold at most.
+    near = 100 * F.least("m", "n") >= percent * F.greatest("m", "n")
+    return both.filter(near).filter((100 + percent) * differ <= (100 - percent) * (F.col("m") + F.col("n"))).select("a", "b").distinct()
+
+
+def verified_links(pairs: DataFrame, signed: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of ``pairs(a, b)`` whose documents' full shingle sets are similar enough."""
+    pairs = written(possible_links(pairs, signed, percent), "possible-links")
     named = bounded_broadcast(written(pairs.select("a").union(pairs.select("b")).distinct().toDF("id"), "named"))
     id_type = texts.schema["id"].dataType
     schema = T.StructType([T.StructField("id", id_type), T.StructField("shingles", T.ArrayType(T.LongType(), False))])
@@ -123,41 +147,46 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     Texts without words, null ones too, have no shingles and link with nothing.
     Rows without an id take no part and come back without a component. An id on
     several rows stands for all their texts. Other columns are not read, so
-    their names cannot clash. An empty table gives an empty result.
+    their names cannot clash. An empty table gives an empty result. ``percent``
+    is 50 or more.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     levels = shingle_levels(texts, width)
     long, binary = T.LongType(), T.BinaryType()
     schema = T.StructType(
-        [T.StructField("id", texts.schema["id"].dataType), T.StructField("size", long), T.StructField("set_key", binary), T.StructField("group_key", binary), T.StructField("prefix", T.ArrayType(long, False))]
+        [T.StructField("id", texts.schema["id"].dataType), T.StructField("size", long), T.StructField("set_key", binary), T.StructField("group_key", binary), T.StructField("prefix", T.ArrayType(long, False)), T.StructField("parity", T.ArrayType(long, False))]
     )
     signed = written(texts.mapInArrow(_signatures(levels, width, percent), schema), "signatures")
     able = signed.filter("size > 0 and id is not null")
 
     # One row per distinct set, under the smallest id that has it, and per group of equal prefixes.
     sets = written(able.groupBy("size", "group_key", "set_key").agg(F.min("id").alias("rep")), "distinct-sets")
-    groups = sets.groupBy("size", "group_key").agg(F.min("rep").alias("gid"), F.count("*").alias("members"))
-    prefixes = able.join(groups, ["size", "group_key"]).filter("id = gid").dropDuplicates(["gid", "size", "group_key"])
+    groups = written(sets.groupBy("size", "group_key").agg(F.min("rep").alias("gid"), F.count("*").alias("members")), "groups")
     members = sets.join(groups.drop("members"), ["size", "group_key"]).select("gid", "size", "rep")
+    heads = bounded_broadcast(groups.groupBy("gid").agg(F.sum("members").alias("members")))
+    prefixes = able.select(F.col("id").alias("gid"), "prefix").join(heads, "gid")
 
     # Prefix shingles that more than one distinct set has.
-    entries = prefixes.select("gid", F.col("size").cast("int").alias("size"), "members", F.posexplode("prefix").alias("place", "shingle"))
-    shared = entries.groupBy("shingle").agg(F.sum("members").alias("n")).filter("n > 1").select("shingle")
+    entries = prefixes.select("gid", "members", F.posexplode("prefix").alias("place", "shingle"))
+    shared = written(entries.groupBy("shingle").agg(F.sum("members").alias("n")).filter("n > 1").select("shingle"), "shared-shingles")
     entries = written(entries.drop("members").join(shared, "shingle"), "shared-prefixes")
 
+    # The pivot that shares most of a group's prefix, if it shares enough to be worth a look.
     pivots = entries.groupBy("shingle").agg(F.min("gid").alias("pivot"))
     to_pivot = (
         entries.join(pivots, "shingle").filter("pivot <> gid").groupBy("gid", "pivot").agg(F.count("*").alias("n"))
-        .groupBy("gid").agg(F.max(F.struct("n", "pivot")).alias("best")).select(F.col("gid").alias("a"), F.col("best.pivot").alias("b"))
+        .groupBy("gid").agg(F.max(F.struct("n", "pivot")).alias("best"))
+        .join(groups.select("gid", "size"), "gid").filter(200 * F.col("best.n") >= (100 - percent) * F.col("size"))
+        .select(F.col("gid").alias("a"), F.col("best.pivot").alias("b"))
     )
     to_first = members.filter("rep <> gid").select(F.col("rep").alias("a"), F.col("gid").alias("b"))
     pairs = written(to_pivot.union(to_first).distinct(), "pairs")
-    links = written(verified_links(pairs, texts, width, percent), "links")
+    links = written(verified_links(pairs, able, texts, width, percent), "links")
     found = connected_components(links)
 
     # What is left: shingles that still connect members of different components.
     placed = members.join(found, members.rep == found.node, "left").select("gid", "size", "rep", F.coalesce("component", "rep").alias("component"))
-    spread = written(entries.drop("size").join(placed, "gid"), "members")
+    spread = written(entries.join(placed, "gid"), "members")
     mixed = spread.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("shingle")
     spread = written(spread.join(mixed, "shingle"), "open-members")
     parts = spread.select("shingle", "component").distinct()
@@ -174,7 +203,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     )
     rest = written(rest.join(pairs, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
-        links = links.union(written(verified_links(rest, texts, width, percent), "links"))
+        links = links.union(written(verified_links(rest, able, texts, width, percent), "links"))
         found = connected_components(links)
 
     of_set = sets.join(found, sets.rep == found.node, "left").select("size", "set_key", F.coalesce("component", "rep").alias("component"))

@@ -11,8 +11,11 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet under the session's shared checkpoint folder and read it back.
 
     The table cuts the lineage like a checkpoint, but stays columnar, so later
-    steps read only the columns they need.
+    steps read only the columns they need. Spark deletes shuffle files once its
+    driver has collected the plans that made them; asking for that here keeps a
+    long job from filling the disks with the files of steps long done.
     """
     path = fresh_dir(df.sparkSession, purpose)
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
