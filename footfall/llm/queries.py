@@ -106,7 +106,7 @@ def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = sample_segmentations(docs, vocabulary)
     each = F.transform(
         "segmentations",
-        lambda s: F.struct(F.size(s["ids"]).alias("n_pieces"), F.xxhash64(s["ids"]).alias("ids_hash"), s["log_probability"].alias("log_probability"), s["inclusion"].alias("inclusion")),
+        lambda s: F.struct(F.size(s["ids"]).alias("n_pieces"), F.xxhash64(s["ids"]).alias("ids_hash"), s["log_probability"].alias("log_probability"), s["log_inclusion"].alias("log_inclusion")),
     )
     cut = cut.select("doc_id", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), each.alias("segmentations"), F.col("segmentations")[0]["ids"].alias("ids"))
     back = decoded_texts(cut, vocabulary, "ids")
