@@ -1,38 +1 @@
 """Column expressions shared by the operators."""
-
-from footfall.functions.keys import pad_key, strip_ws, is_digits, log_company_key
-from footfall.functions.numbers import lenient_double
-from footfall.functions.times import (
-    Alignment,
-    bucket_labels,
-    day_from_hour,
-    epoch_millis,
-    floor_to_width,
-    midnight,
-    month_from_day,
-    parse_bound,
-    parse_log_time,
-    round_to_width,
-    week_from_day,
-)
-from footfall.functions.joins import bounded_broadcast
-
-__all__ = [
-    "Alignment",
-    "bounded_broadcast",
-    "bucket_labels",
-    "day_from_hour",
-    "epoch_millis",
-    "floor_to_width",
-    "is_digits",
-    "lenient_double",
-    "log_company_key",
-    "midnight",
-    "month_from_day",
-    "pad_key",
-    "parse_bound",
-    "parse_log_time",
-    "round_to_width",
-    "strip_ws",
-    "week_from_day",
-]

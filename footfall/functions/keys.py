@@ -20,7 +20,7 @@ def strip_ws(col: Column) -> Column:
 
 def is_digits(col: Column) -> Column:
     """True when the text is one or more ASCII digits and nothing else."""
-    return F.coalesce(col.rlike(r"^[0-9]+$"), F.lit(False))
+    return F.coalesce(col.rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def pad_key(col: Column, width: int = KEY_WIDTH) -> Column:

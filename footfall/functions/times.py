@@ -31,7 +31,7 @@ SECONDS_PER_DAY = 86_400
 
 # The only accepted layout of a log time: date, one space, time, all fields
 # two digits except the four-digit year.
-LOG_TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+LOG_TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 class Alignment(str, Enum):

@@ -91,10 +91,10 @@ def ingest_file_summary(raw: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 def unnamed_companies(watched: DataFrame, directory: DataFrame) -> DataFrame:
     """Watched companies with traffic but no directory name, with exact counts."""
-    missing = watched.join(directory.select("cik"), watched["company"] == directory["cik"], "left_anti")
-    return missing.groupBy(F.col("company").alias("cik")).agg(
+    counted = watched.groupBy(F.col("company").alias("cik")).agg(
         F.count(F.lit(1)).alias("requests"), F.count_distinct("ip").alias("unique_requests")
     )
+    return counted.join(directory.select("cik"), "cik", "left_anti")
 
 
 def exact_bucket_uniques(bucketed: DataFrame) -> DataFrame:

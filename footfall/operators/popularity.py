@@ -18,6 +18,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.joins import bounded_broadcast
 from footfall.functions import sketch
 from footfall.functions.times import Alignment, TimeRange, bound_literal, day_from_hour, epoch_millis, month_from_day, plus_hours
 from footfall.operators.rollups import Rollups
@@ -82,8 +83,8 @@ def top_companies(rollups: Rollups, directory: DataFrame, start, end, k: int = D
 
 
 def select_companies(rows: DataFrame, companies: DataFrame) -> DataFrame:
-    """Rows of the selected companies (a small key set), as a left-semi join."""
-    return rows.join(F.broadcast(companies.select("cik").distinct()), "cik", "left_semi")
+    """Rows of the selected companies, as a left-semi join."""
+    return rows.join(bounded_broadcast(companies.select("cik").distinct()), "cik", "left_semi")
 
 
 def company_trend(rollups: Rollups, companies: DataFrame, start, end) -> DataFrame:

@@ -33,7 +33,7 @@ from footfall.operators.rollups import (
 from footfall.plans.rollup_job import LogInputs, checkpointed_rollups, prepare, run_directory_job, run_rollup_job
 from footfall.plans.workspace import fresh_dir
 from footfall.sources import store
-from footfall.sources.access_log import scan_access_logs
+from footfall.sources.access_log import lines_around, scan_access_logs
 from footfall.sources.catalog import ArchiveTables
 from footfall.sources.lookup import company_directory, company_name_history, scan_company_lookup
 from footfall.sources.watchlist import load_watchlist, watchlist_duplicates
@@ -47,14 +47,18 @@ LONG_START = "2016-08-10 08:00"
 LONG_END = "2017-02-20 17:00"
 
 
-def _inputs(spark: SparkSession, root: str) -> LogInputs:
+def _inputs(spark: SparkSession, root: str, around: tuple | None = None) -> LogInputs:
+    """The log's inputs; with ``around``, a start and end, only the lines that buckets in that range need."""
     t = ArchiveTables(spark, root)
-    return prepare(t.access_log, t.watchlist_lines)
+    log = t.access_log if around is None else lines_around(t.access_log, *around)
+    return prepare(log, t.watchlist_lines)
 
 
-def _rollups(spark: SparkSession, root: str, lg_k: int = sketch.DEFAULT_LG_K, align: Alignment | str = Alignment.NEAREST) -> Rollups:
+def _rollups(
+    spark: SparkSession, root: str, lg_k: int = sketch.DEFAULT_LG_K, align: Alignment | str = Alignment.NEAREST, around: tuple | None = None
+) -> Rollups:
     """Rollups of the log, with the hourly rollup computed once (see ``checkpointed_rollups``)."""
-    return checkpointed_rollups(_inputs(spark, root).watched, lg_k, align)
+    return checkpointed_rollups(_inputs(spark, root, around).watched, lg_k, align)
 
 
 def _directory(spark: SparkSession, root: str) -> DataFrame:
@@ -193,17 +197,17 @@ def sketch_registers_report(spark: SparkSession, root: str, lg_k: int = COARSE_L
 
 def rollup_range_report(spark: SparkSession, root: str, start: str = WEEK_START, end: str = WEEK_END) -> DataFrame:
     """Rollup rows of a range at the grain the range picks."""
-    return _no_sketch(popularity.rollup_range(_rollups(spark, root), start, end))
+    return _no_sketch(popularity.rollup_range(_rollups(spark, root, around=(start, end)), start, end))
 
 
 def range_totals_report(spark: SparkSession, root: str, start: str = DEMO_START, end: str = DEMO_END) -> DataFrame:
     """Summed per-bucket estimates per company over a range."""
-    return popularity.range_totals(_rollups(spark, root), start, end)
+    return popularity.range_totals(_rollups(spark, root, around=(start, end)), start, end)
 
 
 def attach_company_names_report(spark: SparkSession, root: str, start: str = DEMO_START, end: str = DEMO_END) -> DataFrame:
     """Range scores of the companies that have a directory name."""
-    totals = popularity.range_totals(_rollups(spark, root), start, end)
+    totals = popularity.range_totals(_rollups(spark, root, around=(start, end)), start, end)
     return popularity.attach_company_names(totals, _directory(spark, root))
 
 
@@ -211,48 +215,48 @@ def top_companies_report(
     spark: SparkSession, root: str, start: str = DEMO_START, end: str = DEMO_END, k: int = popularity.DEFAULT_K
 ) -> DataFrame:
     """The ten most popular named watched companies of a range."""
-    return popularity.top_companies(_rollups(spark, root), _directory(spark, root), start, end, k)
+    return popularity.top_companies(_rollups(spark, root, around=(start, end)), _directory(spark, root), start, end, k)
 
 
 def company_trend_report(spark: SparkSession, root: str, start: str = DEMO_START, end: str = DEMO_END) -> DataFrame:
     """Counts over time of the range's top companies."""
-    rollups = _rollups(spark, root)
+    rollups = _rollups(spark, root, around=(start, end))
     top = popularity.top_companies(rollups, _directory(spark, root), start, end)
     return popularity.company_trend(rollups, top, start, end)
 
 
 def relative_popularity_report(spark: SparkSession, root: str, start: str = DEMO_START, end: str = DEMO_END) -> DataFrame:
     """Peak-scaled series of the range's top companies."""
-    rollups = _rollups(spark, root)
+    rollups = _rollups(spark, root, around=(start, end))
     top = popularity.top_companies(rollups, _directory(spark, root), start, end)
     return popularity.relative_popularity(popularity.company_trend(rollups, top, start, end), top)
 
 
 def company_sketches_report(spark: SparkSession, root: str, start: str = WEEK_START, end: str = WEEK_END) -> DataFrame:
     """Hourly rows of the range's 20-company shortlist."""
-    rollups = _rollups(spark, root)
+    rollups = _rollups(spark, root, around=(start, end))
     short = popularity.shortlist(rollups, _directory(spark, root), start, end)
     return popularity.company_sketches(rollups, short, start, end).select("date_time", "cik", "unique_requests")
 
 
 def range_uniques_report(spark: SparkSession, root: str, start: str = DEMO_START, end: str = DEMO_END) -> DataFrame:
     """Distinct visitors per company over a range, each visitor once."""
-    return popularity.range_uniques(_rollups(spark, root), start, end)
+    return popularity.range_uniques(_rollups(spark, root, around=(start, end)), start, end)
 
 
 def range_uniques_multigrain_report(spark: SparkSession, root: str, start: str = LONG_START, end: str = LONG_END) -> DataFrame:
     """Range distinct visitors from whole months, whole days and leftover hours."""
-    return popularity.range_uniques_multigrain(_rollups(spark, root), start, end)
+    return popularity.range_uniques_multigrain(_rollups(spark, root, around=(start, end)), start, end)
 
 
 def top_companies_reranked_report(spark: SparkSession, root: str, start: str = DEMO_START, end: str = DEMO_END) -> DataFrame:
     """Shortlist by summed hourly score, rank by merged distinct visitors."""
-    return popularity.top_companies_reranked(_rollups(spark, root), _directory(spark, root), start, end)
+    return popularity.top_companies_reranked(_rollups(spark, root, around=(start, end)), _directory(spark, root), start, end)
 
 
 def top_companies_true_uniques_report(spark: SparkSession, root: str, start: str = DEMO_START, end: str = DEMO_END) -> DataFrame:
     """Top named companies by distinct visitors over the range, no shortlist."""
-    return popularity.top_companies_true_uniques(_rollups(spark, root), _directory(spark, root), start, end)
+    return popularity.top_companies_true_uniques(_rollups(spark, root, around=(start, end)), _directory(spark, root), start, end)
 
 
 def monthly_top_companies_report(spark: SparkSession, root: str) -> DataFrame:
@@ -272,15 +276,15 @@ def company_peak_hour_report(spark: SparkSession, root: str) -> DataFrame:
 
 def company_audience_overlap_report(spark: SparkSession, root: str, start: str = DEMO_START, end: str = DEMO_END) -> DataFrame:
     """Visitors shared by each pair of the range's top companies."""
-    rollups = _rollups(spark, root)
+    rollups = _rollups(spark, root, around=(start, end))
     top = popularity.top_companies(rollups, _directory(spark, root), start, end)
     return popularity.audience_overlap(rollups, top, start, end)
 
 
 def watchlist_range_summary_report(spark: SparkSession, root: str, start: str = DEMO_START, end: str = DEMO_END) -> DataFrame:
     """Every watched company side by side: requests, summed score and distinct visitors in a range."""
-    inputs = _inputs(spark, root)
-    rollups = _rollups(spark, root)
+    inputs = _inputs(spark, root, (start, end))
+    rollups = _rollups(spark, root, around=(start, end))
     rng = TimeRange.of(start, end)
     hour = bucket_labels(F.col("ts"))["hour"]
     counts = (
@@ -316,7 +320,7 @@ def exact_hourly_uniques_report(spark: SparkSession, root: str) -> DataFrame:
 def exact_range_uniques_report(spark: SparkSession, root: str, start: str = DEMO_START, end: str = DEMO_END) -> DataFrame:
     """Exact distinct visitors and requests per watched company over a range."""
     rng = TimeRange.of(start, end)
-    watched = _inputs(spark, root).watched.where(rng.contains(bucket_labels(F.col("ts"))["hour"]))
+    watched = _inputs(spark, root, (start, end)).watched.where(rng.contains(bucket_labels(F.col("ts"))["hour"]))
     return exact_uniques(watched.withColumnRenamed("company", "cik"), ["cik"])
 
 

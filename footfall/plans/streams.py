@@ -19,6 +19,7 @@ from footfall.streaming.rollups import (
     current_leaderboard,
     current_rollups,
     read_log_stream,
+    settle_leaderboard,
     start_hourly_bytes,
     start_leaderboard,
     start_rollups,
@@ -61,8 +62,9 @@ def run_trailing_day_leaderboard(
     """Live top ten of the latest 24 hourly buckets; returns the leaderboard after the last batch."""
     paths = StreamPaths(out_root)
     lines = read_log_stream(spark, source, files_per_batch)
-    hourly = start_rollups(lines, load_watchlist(watchlist_lines), paths, trigger=trigger)[:1]
-    _wait(hourly)
     directory = company_directory(scan_company_lookup(lookup_lines))
-    _wait([start_leaderboard(read_log_stream(spark, source, files_per_batch), directory, paths, trigger=trigger)])
+    hourly = start_rollups(lines, load_watchlist(watchlist_lines), paths, trigger=trigger, grains=("hourly",))
+    board = start_leaderboard(read_log_stream(spark, source, files_per_batch), directory, paths, trigger=trigger)
+    _wait([*hourly, board])
+    settle_leaderboard(spark, paths, directory)
     return current_leaderboard(spark, paths)

@@ -10,6 +10,8 @@ by position, so headerless files lose no row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +25,7 @@ LOG_FIELDS = (
 LOG_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in LOG_FIELDS])
 
 # Daily files of 2010 through 2019, the range the jobs read.
-IN_RANGE_FILE = r"^log201\d{5}\.csv$"
+IN_RANGE_FILE = r"^log201\d{5}\.csv\z"
 # Glob form of the same range, for file listing.
 IN_RANGE_GLOB = "log201[0-9][0-9][0-9][0-9][0-9].csv"
 
@@ -46,21 +48,18 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_log_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a log already landed as a table of the 15 string fields and ``file_name``."""
-    return spread_small_scan(spark.read.parquet(path))
+    return spark.read.parquet(path)
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its files give fewer splits than cores.
+def lines_around(lines: DataFrame, start, end) -> DataFrame:
+    """Lines whose date can fall into an hour or day bucket from ``start`` to ``end``.
 
-    A log of many daily files already splits into far more tasks than cores,
-    and is returned unchanged. A small log landed as a single row group would
-    otherwise be parsed, validated and sketched by one task; a round-robin
-    repartition lets every core share that work.
+    A bucket holds requests up to half a day and half an hour from its label.
+    The date is compared as raw text, which the file scan can prune by.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    reach = dt.timedelta(hours=12, minutes=30)
+    first, last = (dt.datetime.fromisoformat(str(t)) + d for t, d in ((start, -reach), (end, reach)))
+    return lines.where(F.col("date").between(f"{first:%Y-%m-%d}", f"{last:%Y-%m-%d}"))
 
 
 def is_header_line(ip: Column | None = None) -> Column:

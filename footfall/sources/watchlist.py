@@ -43,8 +43,8 @@ def parse_watchlist_lines(lines: DataFrame) -> DataFrame:
     return parsed.select(
         "line_no",
         F.when(is_digits(key), pad_key(key)).alias("cik"),
-        strip_ws(F.col("f.f1")).alias("ticker"),
-        strip_ws(F.col("f.f2")).alias("name"),
+        F.coalesce(strip_ws(F.col("f.f1")), F.lit("")).alias("ticker"),
+        F.coalesce(strip_ws(F.col("f.f2")), F.lit("")).alias("name"),
     ).where(F.col("cik").isNotNull())
 
 

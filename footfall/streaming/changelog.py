@@ -35,13 +35,15 @@ def has_batches(spark: SparkSession, root: str) -> bool:
     )
 
 
-def read_all(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.option("basePath", root).parquet(root)
+def read_all(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
+    """All batches; with a ``schema``, also while another query is still writing the first one."""
+    reader = spark.read.option("basePath", root)
+    return (reader.schema(schema) if schema else reader).parquet(root)
 
 
-def latest(spark: SparkSession, root: str, keys: list, before_batch: int | None = None) -> DataFrame:
+def latest(spark: SparkSession, root: str, keys: list, before_batch: int | None = None, schema: str | None = None) -> DataFrame:
     """Current state: per key, the values of the row written by the highest batch."""
-    rows = read_all(spark, root)
+    rows = read_all(spark, root, schema)
     if before_batch is not None:
         rows = rows.where(F.col(BATCH) < before_batch)
     values = [c for c in rows.columns if c not in keys and c != BATCH]

@@ -4,10 +4,10 @@ The same batch operators (scan, validation, attribution, watchlist filter,
 bucket labels) apply unchanged to the streaming DataFrame of log lines. Each
 grain is one stateful aggregation keyed by its bucket label and company:
 
-- the label is also the event time, with a watermark that keeps a bucket's
-  state open for the late lines the logs carry (a line can arrive up to a day
-  after its bucket) and then lets Spark drop it, so state stays bounded by the
-  open buckets instead of growing with history;
+- there is no watermark: a watermark follows the latest time seen, so one line
+  dated ahead, or files that land out of order, would make Spark drop good
+  lines without an error. State therefore keeps every bucket, one sum or one
+  sketch each, and is as large as the rollup itself;
 - the query runs in update mode, so every micro-batch publishes the buckets
   it changed, with their full current value, to an idempotent changelog
   (``footfall.streaming.changelog``);
@@ -15,10 +15,6 @@ grain is one stateful aggregation keyed by its bucket label and company:
   query resumes where it stopped and never counts a line twice. Byte sums are
   not idempotent, which is why they are kept in Spark's exactly-once state
   rather than merged by hand.
-
-The watermark needs a zoned TIMESTAMP, so the label travels as the instant
-with the same epoch seconds (``event_time``) and is turned back into the
-naive label on output; no session zone is involved either way.
 """
 
 from __future__ import annotations
@@ -26,13 +22,13 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions import sketch
-from footfall.functions.times import Alignment, bucket_labels, epoch_seconds, plus_hours, plus_seconds
+from footfall.functions.times import Alignment, bucket_labels, plus_hours
 from footfall.operators.buckets import filter_watchlist
 from footfall.operators.popularity import DEFAULT_K, attach_company_names, rank_top
 from footfall.operators.requests import normalize_requests
@@ -41,10 +37,8 @@ from footfall.streaming import changelog
 
 LOG_TABLE_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in (*LOG_FIELDS, "file_name")])
 
-# How long past its label a bucket stays open, per grain. A request is at
-# most half a bucket before its label (nearest alignment) and can be logged
-# up to a day late; a month label covers up to 31 days of requests.
-KEEP_OPEN = {"hourly": "26 hours", "daily": "3 days", "monthly": "33 days"}
+# Columns of a published rollup.
+PUBLISHED = f"date_time timestamp_ntz, cik string, unique_requests long, {changelog.BATCH} long"
 LABEL_OF = {"hourly": "hour", "daily": "day", "monthly": "month"}
 
 
@@ -63,15 +57,6 @@ def valid_requests(lines: DataFrame) -> DataFrame:
     return normalize_requests(scan_access_logs(lines))
 
 
-def event_time(label: Column) -> Column:
-    """The naive label as the instant with the same epoch seconds, for watermarks."""
-    return F.timestamp_seconds(epoch_seconds(label))
-
-
-def label_of(event: Column) -> Column:
-    return plus_seconds(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.unix_seconds(event))
-
-
 @dataclass(frozen=True)
 class StreamPaths:
     """Where one streaming job keeps its published tables and its checkpoints."""
@@ -99,11 +84,9 @@ def _start(df: DataFrame, name: str, paths: StreamPaths, sink, trigger: dict) ->
 def hourly_bytes_stream(requests: DataFrame, align: Alignment | str = Alignment.NEAREST) -> DataFrame:
     hour = bucket_labels(F.col("ts"), align)["hour"]
     return (
-        requests.select(event_time(hour).alias("event_time"), "size")
-        .withWatermark("event_time", KEEP_OPEN["hourly"])
-        .groupBy("event_time")
+        requests.select(hour.alias("date_time"), "size")
+        .groupBy("date_time")
         .agg(F.sum("size").alias("size"))
-        .select(label_of(F.col("event_time")).alias("date_time"), "size")
     )
 
 
@@ -113,11 +96,10 @@ def rollup_stream(
     """One grain's sketches, keyed by bucket label and company, from the request stream."""
     label = bucket_labels(F.col("ts"), align)[LABEL_OF[grain]]
     return (
-        watched.select(event_time(label).alias("event_time"), F.col("company").alias("cik"), "ip")
-        .withWatermark("event_time", KEEP_OPEN[grain])
-        .groupBy("event_time", "cik")
+        watched.select(label.alias("date_time"), F.col("company").alias("cik"), "ip")
+        .groupBy("date_time", "cik")
         .agg(sketch.sketch_agg("ip", lg_k).alias("hll"))
-        .select(label_of(F.col("event_time")).alias("date_time"), "cik", "hll", sketch.estimate("hll").alias("unique_requests"))
+        .withColumn("unique_requests", sketch.estimate("hll"))
     )
 
 
@@ -130,11 +112,12 @@ def start_hourly_bytes(lines: DataFrame, paths: StreamPaths, trigger: dict | Non
 
 
 def start_rollups(
-    lines: DataFrame, watchlist: DataFrame, paths: StreamPaths, lg_k: int = sketch.DEFAULT_LG_K, trigger: dict | None = None
+    lines: DataFrame, watchlist: DataFrame, paths: StreamPaths, lg_k: int = sketch.DEFAULT_LG_K, trigger: dict | None = None,
+    grains: tuple[str, ...] = ("hourly", "daily", "monthly"),
 ) -> list[StreamingQuery]:
     """One query per grain over the same line stream."""
     queries = []
-    for grain in ("hourly", "daily", "monthly"):
+    for grain in grains:
         watched = filter_watchlist(valid_requests(lines), watchlist)
         table = paths.table(f"uniques_{grain}")
         queries.append(
@@ -179,11 +162,17 @@ def leaderboard_batch(
         seen = seen.unionByName(earlier)
     latest = seen.agg(F.max("latest").alias("latest"))
     changelog.write_batch(latest, marks, batch_id)
+    publish_leaderboard(spark, batch_id, paths, directory, k)
+
+
+def publish_leaderboard(spark: SparkSession, batch_id: int, paths: StreamPaths, directory: DataFrame, k: int = DEFAULT_K) -> None:
+    """Rank the 24 hours up to a batch's latest hour from the hourly rollup as published so far."""
+    marks = paths.table("latest_hour")
     hourly_root = paths.table("uniques_hourly")
     latest = changelog.read_all(spark, marks).where(F.col(changelog.BATCH) == batch_id).select("latest")
     if not changelog.has_batches(spark, hourly_root):
         return
-    hourly = changelog.latest(spark, hourly_root, ["date_time", "cik"])
+    hourly = changelog.latest(spark, hourly_root, ["date_time", "cik"], schema=PUBLISHED)
     window = hourly.join(F.broadcast(latest), F.col("date_time").between(plus_hours(F.col("latest"), -23), F.col("latest")))
     totals = window.groupBy("cik").agg(F.sum("unique_requests").cast("long").alias("sum_unique_requests"))
     top = rank_top(attach_company_names(totals, directory), "sum_unique_requests", k)
@@ -209,5 +198,13 @@ def start_leaderboard(
     )
 
 
+def settle_leaderboard(spark: SparkSession, paths: StreamPaths, directory: DataFrame, k: int = DEFAULT_K) -> None:
+    """Rank once more when both streams have ended: the last batch may have run ahead of the hourly rollup."""
+    marks = paths.table("latest_hour")
+    if changelog.has_batches(spark, marks):
+        last = changelog.read_all(spark, marks).agg(F.max(changelog.BATCH)).first()[0]
+        publish_leaderboard(spark, last, paths, directory, k)
+
+
 def current_leaderboard(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return changelog.latest_batch(spark, paths.table("leaderboard"))

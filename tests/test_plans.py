@@ -70,3 +70,11 @@ def test_stored_range_read_prunes_month_partitions(spark, sf001, tmp_path):
     assert "PartitionFilters: [isnotnull(bucket_month" in text
     assert "PushedFilters:" in text and "date_time" in text.split("PushedFilters:")[1].splitlines()[0]
     assert os.path.isdir(os.path.join(out, "uniques_hourly", "bucket_month=2017-06"))
+
+
+def test_range_reports_prune_the_log_by_date(spark, sf001):
+    from footfall.sources.access_log import lines_around
+
+    log = lines_around(spark.read.parquet(f"{sf001}/access_log.parquet"), "2017-06-03 08:00", "2017-06-16 20:00")
+    plan = log._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(date,2017-06-02)" in plan and "LessThanOrEqual(date,2017-06-17)" in plan
