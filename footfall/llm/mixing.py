@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Rows of a source that one task puts in order.
-ORDERED_ROWS = 20_000
+ORDERED_ROWS = 5_000
 KEY_RANGE = 2**52
 
 
