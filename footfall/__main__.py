@@ -43,7 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     i.add_argument("--store", required=True)
 
     t = sub.add_parser("top", help="top companies of a range from stored tables")
-    t.add_argument("--store", required=True, help="rollup store written by 'rollups'")
+    t.add_argument("--store", required=True, help="rollup store written by 'rollups' or 'ingest'")
     t.add_argument("--directory", required=True, help="folder written by 'directory'")
     t.add_argument("--start", required=True, help="YYYY-MM-DD HH:MM")
     t.add_argument("--end", required=True, help="YYYY-MM-DD HH:MM")
@@ -84,9 +84,13 @@ def main(argv: list | None = None) -> int:
         print(f"ingested {len(done)} files")
     elif args.command == "top":
         from footfall.operators.popularity import top_companies
+        from footfall.plans.ingest import read_state, stored_rollups
         from footfall.sources import store
 
-        rollups = store.read_rollups(spark, args.store, args.start, args.end)
+        if read_state(spark, args.store).merges:
+            rollups = stored_rollups(spark, args.store)
+        else:
+            rollups = store.read_rollups(spark, args.store, args.start, args.end)
         directory = store.read_table(spark, args.directory, "company_directory")
         top_companies(rollups, directory, args.start, args.end, args.k).show(truncate=False)
     elif args.command == "report":
