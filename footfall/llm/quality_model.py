@@ -114,8 +114,8 @@ def train(texts: list[bytes], labels: np.ndarray, steps: int = 900, batch: int =
         seen = codes[np.arange(len(codes))[:, None, None], at]
         inputs = net.bytes_[seen].reshape(len(codes), FILTERS, -1)
         to_filters = np.einsum("nfk,nf->kf", inputs, slope)
-        to_bytes = np.zeros_like(net.bytes_)
-        np.add.at(to_bytes, seen, (slope[:, :, None] * net.filters.T).reshape(*seen.shape, DEPTH))
+        per_byte = (slope[:, :, None] * net.filters.T).reshape(-1, DEPTH)
+        to_bytes = np.stack([np.bincount(seen.ravel(), part, len(net.bytes_)) for part in per_byte.T], axis=1)
         slopes = [to_bytes, to_filters, slope.sum(0), np.append(error @ highest, error.sum())]
         pace = rate * min(1.0, 2 * (1 - step / (steps + 1)))
         for w, g, m, v in zip(weights, slopes, first, second):
