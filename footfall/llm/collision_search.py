@@ -5,6 +5,10 @@ projection, its vectors in sorted order. A query opens a window around its own
 projection in every sorted array; the vectors inside collide with it. Windows
 widen step by step, which stands in for hashing anew with wider buckets, until
 enough vectors collide under many projections. Those are compared exactly.
+
+Directions at right angles to one another tell more than independent ones, so
+fewer are needed. The work grows with queries times vectors: every query looks
+into every block, since near vectors may lie in any.
 """
 
 from __future__ import annotations
@@ -17,11 +21,20 @@ from pyspark.sql import functions as F
 from footfall.llm.storage import written
 from footfall.llm.vectors import GROUP, best, matrix, ranked, search_blocks, usable_vectors
 
-PROJECTIONS = 128
-# Share of projections that must collide, and share of a block that may be compared exactly.
-COLLIDING, VERIFIED = 0.5, 0.25
-WIDER = 1.15
+PROJECTIONS = 64
+# Share of projections that must collide, and least share of a block that is compared exactly.
+COLLIDING, VERIFIED = 0.5, 0.3
+WIDER = 1.04
 BLOCK = 8192
+# Vectors of a block that suggest how wide the first window is.
+SAMPLE = 256
+
+
+def directions(width: int, seed: int) -> np.ndarray:
+    """Random directions as columns, at right angles as far as ``width`` dimensions allow."""
+    random = np.random.default_rng(seed)
+    turns = [np.linalg.qr(random.standard_normal((width, min(width, PROJECTIONS))))[0] for _ in range(-(-PROJECTIONS // width))]
+    return np.hstack(turns)[:, :PROJECTIONS] * width**0.5
 
 
 def near_neighbours(table: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", seed: int = 11) -> DataFrame:
@@ -48,34 +61,44 @@ def near_neighbours(table: DataFrame, is_query: Column, k: int = 20, id_col: str
     def search(part: pd.DataFrame, asks: pd.DataFrame) -> pd.DataFrame:
         if not len(part) or not len(asks):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        part = part.sort_values("id")
         points, ids, queries, own = matrix(part["v"]), part["id"].to_numpy(), matrix(asks["v"]), asks["id"].to_numpy()
         n = len(ids)
-        random = np.random.default_rng(seed).standard_normal((points.shape[1] + 1, PROJECTIONS))
+        turned = directions(points.shape[1] + 1, seed)
         # One more component gives all vectors the same length: the largest product is then the nearest vector.
-        hashed = np.hstack([points, np.sqrt(np.maximum(0, longest - (points**2).sum(1)))[:, None]]) @ random
-        order = np.argsort(hashed, axis=0).T.astype(np.int32)
-        lines = np.take_along_axis(hashed.T, order, 1)
-        centres = queries @ random[:-1]
+        hashed = (np.hstack([points, np.sqrt(np.maximum(0, longest - (points**2).sum(1)))[:, None]]) @ turned).T
+        centres = (queries @ turned[:-1]).T
+        order = np.argsort(hashed, axis=1)
+        lines = np.take_along_axis(hashed, order, 1)
+        places = np.empty(order.shape, dtype=np.min_scalar_type(n))
+        np.put_along_axis(places, order, np.arange(n, dtype=places.dtype)[None], 1)
         enough, needed = min(n, k + 1 + int(VERIFIED * n)), COLLIDING * PROJECTIONS
-        out = []
-        for q, centre in enumerate(centres):
-            counts = np.zeros(n, dtype=np.int64)
-            middle = np.array([np.searchsorted(line, c) for line, c in zip(lines, centre)])
-            low, high, half = middle, middle, 0.5 * longest**0.5
-            while True:
-                wide_low = np.array([np.searchsorted(line, c - half) for line, c in zip(lines, centre)])
-                wide_high = np.array([np.searchsorted(line, c + half, "right") for line, c in zip(lines, centre)])
-                rings = [order[i, a:b] for i in range(PROJECTIONS) for a, b in ((wide_low[i], low[i]), (high[i], wide_high[i])) if b > a]
-                if rings:
-                    counts += np.bincount(np.concatenate(rings), minlength=n)
-                low, high = wide_low, wide_high
-                hits = np.flatnonzero(counts >= needed)
-                if len(hits) >= enough or (low == 0).all() and (high == n).all():
-                    break
-                half *= WIDER
-            hits = hits[ids[hits] != own[q]]
-            scores, names = best((points[hits] @ queries[q])[None], ids[hits][None], k)
-            out.append(pd.DataFrame({"query_id": own[q], "vec_id": names[0], "score": scores[0]}))
-        return pd.concat(out)
+
+        # Half of all projections of a distance are shorter than 0.67 times that distance.
+        apart = (queries**2).sum(1)[:, None] + longest - 2 * queries @ points[:: -(-n // SAMPLE)].T
+        half = 0.67 * np.sqrt(np.maximum(0, np.quantile(apart, enough / n, axis=1))) + 1e-9 * longest**0.5
+        out, open_ = [], np.arange(len(own))
+        after, collides = np.empty_like(places), np.empty(places.shape, dtype=bool)
+        while len(open_):
+            low = np.stack([np.searchsorted(line, c) for line, c in zip(lines, centres[:, open_] - half[open_])], 1).astype(places.dtype)
+            high = np.stack([np.searchsorted(line, c, "right") for line, c in zip(lines, centres[:, open_] + half[open_])], 1).astype(places.dtype)
+            narrow = []
+            for q, a, b in zip(open_, low, high):
+                # Unsigned: a place before the window wraps around to a large number.
+                np.less(np.subtract(places, a[:, None], out=after), (b - a)[:, None], out=collides)
+                hits = np.flatnonzero(collides.view(np.uint8).sum(0, dtype=np.uint8) >= needed)
+                if len(hits) < enough:
+                    narrow.append(q)
+                    continue
+                hits = hits[ids[hits] != own[q]]
+                scores = points[hits] @ queries[q]
+                if len(hits) > k:
+                    top = scores >= np.partition(scores, -k)[-k]
+                    hits, scores = hits[top], scores[top]
+                scores, names = best(scores[None], ids[hits][None], k)
+                out.append((np.full(names.shape[1], own[q]), names[0], scores[0]))
+            open_ = np.array(narrow, dtype=np.int64)
+            half[open_] *= WIDER
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*out)))))
 
     return ranked(search_blocks(blocks, sent, search, k), k)
