@@ -106,7 +106,7 @@ def largest_products(table: DataFrame, is_query: Column, k: int = 20, id_col: st
                 both = np.hstack([scores[near], found]), np.hstack([names[near], np.broadcast_to(ids[a:b], found.shape)])
                 scores[near], names[near] = best(*both, k)
                 least[near] = np.maximum(least[near], scores[near][:, -1])
-        hit = np.isfinite(scores)
+        hit = np.isfinite(scores) & (scores >= least[:, None])
         return pd.DataFrame({"query_id": np.repeat(own, hit.sum(1)), "vec_id": names[hit], "score": scores[hit]})
 
     blocks = index.select("block", "id", "v", "pivot", "far")
