@@ -72,11 +72,14 @@ def near_neighbours(table: DataFrame, is_query: Column, k: int = 20, id_col: str
         lines = np.take_along_axis(hashed, order, 1)
         places = np.empty(order.shape, dtype=np.min_scalar_type(n))
         np.put_along_axis(places, order, np.arange(n, dtype=places.dtype)[None], 1)
-        enough, needed = min(n, k + 1 + int(VERIFIED * n)), COLLIDING * PROJECTIONS
+        # A query's own rows don't count, however many there are.
+        others = n - np.searchsorted(ids, own, "right") + np.searchsorted(ids, own)
+        enough, needed = np.minimum(others, k + int(VERIFIED * n)), COLLIDING * PROJECTIONS
 
         # Half of all projections of a distance are shorter than 0.67 times that distance.
         apart = (queries**2).sum(1)[:, None] + longest - 2 * queries @ points[:: -(-n // SAMPLE)].T
-        half = 0.67 * np.sqrt(np.maximum(0, np.quantile(apart, enough / n, axis=1))) + 1e-9 * longest**0.5
+        usual = np.quantile(apart, min(1, (k + int(VERIFIED * n)) / n), axis=1)
+        half = np.maximum(0.67 * np.sqrt(np.maximum(0, usual)), 0.05 * longest**0.5)
         out, open_ = [], np.arange(len(own))
         after, collides = np.empty_like(places), np.empty(places.shape, dtype=bool)
         while len(open_):
@@ -87,10 +90,10 @@ def near_neighbours(table: DataFrame, is_query: Column, k: int = 20, id_col: str
                 # Unsigned: a place before the window wraps around to a large number.
                 np.less(np.subtract(places, a[:, None], out=after), (b - a)[:, None], out=collides)
                 hits = np.flatnonzero(collides.view(np.uint8).sum(0, dtype=np.uint8) >= needed)
-                if len(hits) < enough:
+                hits = hits[ids[hits] != own[q]]
+                if len(hits) < enough[q]:
                     narrow.append(q)
                     continue
-                hits = hits[ids[hits] != own[q]]
                 scores = points[hits] @ queries[q]
                 if len(hits) > k:
                     top = scores >= np.partition(scores, -k)[-k]

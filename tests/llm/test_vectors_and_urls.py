@@ -55,6 +55,12 @@ def test_near_neighbours_reach_their_recall(spark, table, vectors):
     assert near_neighbours(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
 
 
+def test_near_neighbours_look_past_repeated_rows_of_the_query(spark, vectors):
+    rows = [(0, vectors[0].tolist(), "x")] * 400 + [(i, v.tolist(), "x") for i, v in enumerate(vectors[1:40], 1)]
+    got = found(near_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0))
+    assert len(got[0]) == 20 and 0 not in got[0]
+
+
 def test_urls_follow_the_longest_rule_and_else_their_template(spark):
     rules = {"net/": "block", "a.net/en/": "allow", "b.org/ads/": "block"}
     urls = ["http://X.A.net/en/1?q", "http://a.net/EN/1", "https://a.net", "ftp://bnet/x", None, "no scheme", "http://c.net#f/"]
