@@ -4,7 +4,8 @@ Urls that rules cover are labelled examples. For each host, paths form a tree
 of segments. A branch keeps its name only if its urls differ statistically from
 those of its siblings, in labels or in what lies below; the others, variable
 segments and branches that look alike, merge into a wildcard. A template is
-rejected when the smoothed share of blocked urls among its labelled ones is high.
+rejected when the smoothed share of blocked urls among all its urls is high, so a
+few blocked ones don't speak for many that no rule covers.
 """
 
 from __future__ import annotations
@@ -51,9 +52,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
     """One row per row of ``pages``: id, ``host``, ``path``, ``rule``, ``verdict``, ``template``, ``blocked_share``.
 
     ``rules`` maps rules to ``block`` or ``allow``. A null url or one without
-    ``://`` has an empty host and path, which form a template like any other. A
-    template without labelled urls has a share of one half and is allowed.
-    Other columns are not read. An empty table gives an empty result.
+    ``://`` has an empty host and path, which form a template like any other.
+    Urls without a rule count as not blocked in their template's share. Other
+    columns are not read. An empty table gives an empty result.
     """
     host, path = url_parts(F.col(url_col))
     rows = pages.select(F.col(id_col), host.alias("host"), path.alias("path")).withColumn("rule", matching_rule(F.col("host"), F.col("path"), list(rules)))
@@ -70,7 +71,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
         paths = _next_level(written(paths, "url-paths"), here, below)
     tail = F.when(F.col(names[-1]) != "", "/**").otherwise("")
     paths = written(paths.withColumn("template", F.concat("template", tail)), "url-paths")
-    judged = paths.groupBy("host", "template").agg(((F.sum("blocked") + 1) / (F.sum("blocked") + F.sum("allowed") + 2)).alias("blocked_share"))
+    urls = sum((F.sum(c) for c in _LABELS), F.lit(0))
+    judged = paths.groupBy("host", "template").agg(((F.sum("blocked") + 1) / (urls + 2)).alias("blocked_share"))
     templates = paths.select("host", "template", *names).join(judged, ["host", "template"])
     verdict = F.coalesce("ruled", F.when(F.col("blocked_share") >= BLOCKED_SHARE, "block").otherwise("allow"))
     return rows.join(templates, ["host", *names]).select(id_col, "host", "path", "rule", verdict.alias("verdict"), "template", "blocked_share")

@@ -73,3 +73,9 @@ def test_urls_follow_the_longest_rule_and_else_their_template(spark):
     assert {rows[i].verdict for i in range(7, 47)} == {"block"} and {rows[i].verdict for i in range(47, 87)} == {"allow"}
     assert rows[87].rule is None and rows[87].verdict == "block"  # no rule fits, but its template is full of blocked urls
     assert judge_urls(spark.createDataFrame([], "page_id long, url string"), rules).count() == 0
+
+
+def test_few_blocked_urls_do_not_block_the_many_beside_them(spark):
+    urls = [f"http://small.org/de/{i}" for i in range(4)] + [f"http://small.org/{lang}/{i}" for i in range(15) for lang in ("en", "fr")]
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), {"small.org/de/": "block"}).collect()
+    assert {r.page_id for r in rows if r.verdict == "block"} == set(range(4))
