@@ -19,11 +19,13 @@ ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 # Long strings of key characters that hold a digit; prose has none of these.
 CANDIDATE = r"(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
-# UUIDs, dates with times, numbers, and paths or names made of words with a number behind them.
+# A word in lower case or with a capital, or several run together as in camelCase.
+WORD = r"[A-Z]?[a-z]*+(?:(?:[A-Z][a-z])?[A-Z][a-z]{2,}+)*+"
+# UUIDs, dates with times, numbers, and paths or names made of words and numbers in any order.
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
     r"^[0-9+/_=-]+$",
-    r"^[/_=-]*([A-Za-z]+[/_=-]+)*[A-Za-z]*[/_=-]*[0-9]+[/_=-]*$",
+    rf"^[+/_=-]*+(?:[0-9]*+(?:{WORD}|[A-Z]++)[0-9]*+(?:[+/_=-]++|$))++$",
 )
 WINDOW = 20
 # Bits per character that the best window of a random string reaches, by class.
