@@ -17,8 +17,8 @@ KINDS = ("assign", "access", "hex", "entropy")
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
-# Long strings of key characters that hold a digit; prose has none of these.
-CANDIDATE = r"(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+# Long strings of key characters that hold a digit or letters of both cases.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?![a-z+/_=-]++(?![A-Z0-9]))(?![A-Z+/_=-]++(?![a-z0-9]))[A-Za-z0-9+/_=-]{20,}"
 # A word in lower case or with a capital, or several run together as in camelCase.
 WORD = r"[A-Z]?[a-z]*+(?:(?:[A-Z][a-z])?[A-Z][a-z]{2,}+)*+"
 # UUIDs, dates with times, numbers, and paths or names made of words and numbers in any order.
@@ -29,7 +29,7 @@ ALLOWED = (
 )
 WINDOW = 20
 # Bits per character that the best window of a random string reaches, by class.
-HEX_BITS, KEY_BITS = 3.0, 3.8
+HEX_BITS, LETTER_BITS, KEY_BITS = 3.0, 3.7, 3.8
 SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 _FIRST = 43  # code of '+', the lowest key character; 'z' is 122
 
@@ -75,32 +75,42 @@ def highest_entropy(value: Column) -> Column:
     return F.log2(F.lit(WINDOW)) - F.aggregate(codes, zero, step, lambda s: s["least"]) / WINDOW
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """``text`` with as many spaces in place of every span; all else keeps its place."""
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def step(s: Column, x: Column) -> Column:
+        start, end = F.greatest(s["at"], x["start"]), F.greatest(s["at"], x["end"])
+        return F.struct(end.alias("at"), F.concat(s["out"], F.substr(text, s["at"] + 1, start - s["at"]), F.repeat(F.lit(" "), end - start)).alias("out"))
+
+    return F.when(F.size(spans) > 0, F.aggregate(spans, begin, step, lambda s: F.concat(s["out"], F.substr(text, s["at"] + 1)))).otherwise(text)
+
+
 def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """All rows of ``docs`` with ``secrets``, the spans found in the whole text.
 
     A span has ``start`` and ``end`` (code points, end exclusive) and ``kind``,
-    an index into ``KINDS``; spans are sorted by start, then kind. Strings that
-    a fixed pattern covers are not reported again for their entropy. Null and
+    an index into ``KINDS``; spans are sorted by start, then kind. What a fixed
+    pattern covers is not reported again for its entropy, only what it leaves of a
+    string. Null and
     empty texts have no spans. A column named ``secrets`` is replaced.
     """
     text = F.coalesce(text_col, F.lit(""))
     own = [c for c in docs.columns if c != "secrets"]
-    rows = docs.select(
-        F.struct(*own).alias("kept"),
-        F.concat(_spans(text, ASSIGN, "assign", 2, 8), _spans(text, ACCESS, "access"), _spans(text, HEX, "hex")).alias("base"),
-        _spans(text, CANDIDATE, "entropy").alias("candidates"),
-    )
+    base = F.concat(_spans(text, ASSIGN, "assign", 2, 8), _spans(text, ACCESS, "access"), _spans(text, HEX, "hex"))
+    rows = docs.select(F.struct(*own).alias("kept"), text.alias("whole"), base.alias("base"))
+    rows = rows.select("kept", "base", _blanked(F.col("whole"), F.array_sort("base")).alias("open"))
+    rows = rows.select("kept", "base", _spans(F.col("open"), CANDIDATE, "entropy").alias("candidates"))
 
     def random_key(s: Column) -> Column:
         value = s["value"]
         allowed = F.lit(False)
         for pattern in ALLOWED:
             allowed = allowed | value.rlike(pattern)
-        bound = F.when(value.rlike("^[0-9A-Fa-f]+$"), HEX_BITS).otherwise(KEY_BITS)
+        bound = F.when(value.rlike("^[0-9A-Fa-f]+$"), HEX_BITS).when(value.rlike("^[^0-9]+$"), LETTER_BITS).otherwise(KEY_BITS)
         return F.when(allowed, False).otherwise(highest_entropy(value) >= bound)
 
-    known = lambda s: F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    added = F.when(F.size("candidates") > 0, F.filter("candidates", lambda s: ~known(s) & random_key(s))).otherwise(F.col("candidates"))
+    added = F.when(F.size("candidates") > 0, F.filter("candidates", random_key)).otherwise(F.col("candidates"))
     spans = F.array_sort(F.transform(F.concat("base", added), lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))))
     return rows.select("kept.*", spans.alias("secrets"))
 
