@@ -16,7 +16,11 @@ from footfall.llm.quality_model import fit_quality, score_quality
 from footfall.llm.resharding import reshard
 from footfall.llm.secrets import KINDS, find_secrets, span_list
 from footfall.llm.segmentation import Vocabulary, decoded_texts, sample_segmentations
+from footfall.llm.token_table import read_documents, read_segments, write_tokens
 from footfall.llm.url_filter import judge_urls
+from footfall.llm.vectors import usable_vectors
+from footfall.llm.whitening import fit_whitening, whitened
+from footfall.plans.workspace import fresh_dir
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 SHARDS = 16
@@ -111,3 +115,27 @@ def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = cut.select("doc_id", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), each.alias("segmentations"), F.col("segmentations")[0]["ids"].alias("ids"))
     back = decoded_texts(cut, vocabulary, "ids")
     return back.select("doc_id", "segmentations", (F.crc32(F.col("decoded").cast("binary")) == F.col("text_crc32")).alias("decodes"))
+
+
+def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in the stored token ids of the corpus, with a checksum of its ids as read back."""
+    folder = fresh_dir(spark, "tokens")
+    with open(vocabulary_file("byte_bpe_50k.json"), "rb") as file:
+        write_tokens(table(spark, tables_dir, "documents"), file.read(), folder)
+    found = read_documents(read_segments(spark, folder))
+    return found.select("doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's place on the 16 main axes of all, in 64ths, one row for each axis."""
+    usable = usable_vectors(table(spark, tables_dir, "embeddings"), "vec_id", "embedding", lambda x: F.floor(64 * x) + 1_000_000)
+    rows = usable.select(F.col("id").alias("vec_id"), F.col("v").cast("array<long>").alias("x"))
+    space = fit_whitening(rows, "x", 16)
+    if space is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    deviation = F.aggregate(space.centred(F.col("x")), F.lit(0).cast("long"), lambda total, d: total + d * d)
+    placed = whitened(rows, "x", space).select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("axis", "whitened"))
+    return placed.select(
+        "vec_id", (F.col("axis") + 1).alias("component"), F.lit(space.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.lit((space.variances / space.total_variance).tolist()), "axis").alias("explained"), F.lit(space.identity_error).alias("identity_error"),
+    )
