@@ -4,18 +4,20 @@ A text may be cut before a space that follows a character other than white
 space. Byte-level merges never join a word with the space behind it, and no entry of
 the sentence-piece vocabulary has a space after another character. So the pieces'
 tokens, one after another, are the text's tokens. Words repeat, and looking one
-up takes far less time than encoding it again.
+up takes far less time than encoding it again. The one exception is a text with the
+character U+2581, which the sentence-piece model cannot tell from a space.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable, Iterator
 
 # A table of pieces starts anew beyond this many entries, to bound a task's memory.
-MOST_PIECES = 400_000
+MOST_PIECES = 200_000
 # Texts are encoded in runs of about this many characters.
-RUN_CHARS = 2_000_000
+RUN_CHARS = 500_000
 
 _CUT = re.compile(r"(?<=\S)(?= )")
 
@@ -45,6 +47,8 @@ class PieceTable(dict):
     def __init__(self, encode: Callable[[list[str]], list]):
         super().__init__()
         self.encode = encode
+        # Spark runs a task on every core already; more threads only get in their way.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
 
     def learn(self, cuts: list[list[str]]) -> None:
         """Make sure that all pieces of ``cuts`` have an entry."""

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.llm.alignment import aligned_documents, rated_links
 from footfall.llm.collision_search import near_neighbours
 from footfall.llm.jaccard_join import near_duplicate_components
 from footfall.llm.mixing import mix_sources
@@ -16,6 +17,7 @@ from footfall.llm.quality_model import fit_quality, score_quality
 from footfall.llm.resharding import reshard
 from footfall.llm.secrets import KINDS, find_secrets, span_list
 from footfall.llm.segmentation import Vocabulary, decoded_texts, sample_segmentations
+from footfall.llm.storage import written
 from footfall.llm.token_table import read_documents, read_segments, write_tokens
 from footfall.llm.url_filter import judge_urls
 from footfall.llm.vectors import usable_vectors
@@ -126,6 +128,20 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
 
 
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers' tokens correspond in every document, and how usual its links are in the corpus."""
+    files = []
+    for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
+        with open(vocabulary_file(name), "rb") as file:
+            files.append(file.read())
+    found = aligned_documents(table(spark, tables_dir, "documents").select("doc_id", "text"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = written(found.withColumn("groups_sha256", digest).drop("groups"), "aligned")
+    rated = found.select("row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256").join(rated_links(found), "row", "left")
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", count("n_best"), count("count_sum"), "groups_sha256")
+
+
 def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding's place on the 16 main axes of all, in 64ths, one row for each axis."""
     usable = usable_vectors(table(spark, tables_dir, "embeddings"), "vec_id", "embedding", lambda x: F.floor(64 * x) + 1_000_000)
