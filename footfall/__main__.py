@@ -84,13 +84,9 @@ def main(argv: list | None = None) -> int:
         print(f"ingested {len(done)} files")
     elif args.command == "top":
         from footfall.operators.popularity import top_companies
-        from footfall.plans.ingest import read_state, stored_rollups
-        from footfall.sources import store
+        from footfall.sources import rollup_store, store
 
-        if read_state(spark, args.store).merges:
-            rollups = stored_rollups(spark, args.store)
-        else:
-            rollups = store.read_rollups(spark, args.store, args.start, args.end)
+        rollups = rollup_store.read_rollups(spark, args.store, args.start, args.end)
         directory = store.read_table(spark, args.directory, "company_directory")
         top_companies(rollups, directory, args.start, args.end, args.k).show(truncate=False)
     elif args.command == "report":

@@ -134,6 +134,21 @@ def relative_popularity(trend: DataFrame, companies: DataFrame) -> DataFrame:
     return peak_scaled_series(trend, selection).select("cik", "company_name", "data")
 
 
+def popularity_page(rollups: Rollups, directory: DataFrame, start, end, k: int = DEFAULT_K) -> DataFrame:
+    """The range's ranking and its chart in one table: each top company with its points over time.
+
+    ``data`` holds ``epoch_ms, unique_requests, value`` per bucket with requests, in
+    time order; ``value`` is scaled so that the largest of all returned points is 1.
+    """
+    top = top_companies(rollups, directory, start, end, k)
+    points = select_companies(rollup_range(rollups, start, end), top).select("cik", epoch_millis(F.col("date_time")).alias("epoch_ms"), "unique_requests")
+    series = points.groupBy("cik").agg(F.sort_array(F.collect_list(F.struct("epoch_ms", "unique_requests"))).alias("points"), F.max("unique_requests").alias("most"))
+    # The window holds the k companies of the ranking.
+    peak = F.max("most").over(Window.partitionBy())
+    scaled = F.transform("points", lambda p: F.struct(p["epoch_ms"].alias("epoch_ms"), p["unique_requests"].alias("unique_requests"), (p["unique_requests"] / F.col("peak")).alias("value")))
+    return top.join(series.withColumn("peak", peak), "cik").select("rank", "company_name", "cik", "sum_unique_requests", scaled.alias("data"))
+
+
 def shortlist(rollups: Rollups, directory: DataFrame, start, end, n: int = DEFAULT_SHORTLIST) -> DataFrame:
     """The ``n`` named companies with the highest summed hourly score, whatever the span."""
     rng = TimeRange.of(start, end)

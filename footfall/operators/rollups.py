@@ -104,47 +104,6 @@ def weekly_uniques(daily: DataFrame) -> DataFrame:
     return weekly.join(prior, ["week", "cik"], "left").select("week", "cik", "unique_requests", "previous")
 
 
-def hourly_traffic(
-    requests: DataFrame,
-    watchlist: DataFrame,
-    lg_k: int = sketch.DEFAULT_LG_K,
-    align: Alignment | str = Alignment.NEAREST,
-) -> DataFrame:
-    """One pass over the requests: per hour label and company, requests, bytes and a visitor sketch.
-
-    The sketch covers watched companies only (null for the others), so the
-    byte series (all requests) and the hourly rollup (watched requests) both
-    come from this one aggregation instead of two scans of the log. Watched
-    keys are joined as a flag from a size-checked broadcast.
-    """
-    from footfall.operators.buckets import watched_keys
-
-    keys = watched_keys(watchlist).withColumn("_watched", F.lit(True))
-    flagged = requests.join(keys, requests["company"] == keys["cik"], "left").withColumn(
-        "_watched", F.coalesce(F.col("_watched"), F.lit(False))
-    )
-    hour = bucket_labels(F.col("ts"), align)["hour"]
-    agg = flagged.groupBy(hour.alias("date_time"), "company", "_watched").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.sum("size").alias("size"),
-        sketch.sketch_agg(F.when(F.col("_watched"), F.col("ip")), lg_k).alias("hll"),
-    )
-    return agg.select(
-        "date_time", "company", F.col("_watched").alias("watched"), "requests", "size",
-        F.when(F.col("_watched"), F.col("hll")).alias("hll"),
-    )
-
-
-def bytes_from_traffic(traffic: DataFrame) -> DataFrame:
-    """The hourly byte series from the hourly traffic table."""
-    return traffic.groupBy("date_time").agg(F.sum("size").alias("size"))
-
-
-def hourly_from_traffic(traffic: DataFrame) -> DataFrame:
-    """The hourly rollup of watched companies from the hourly traffic table."""
-    return _with_estimate(traffic.where(F.col("watched")).select("date_time", F.col("company").alias("cik"), "hll"))
-
-
 def build_rollups(
     watched: DataFrame,
     lg_k: int = sketch.DEFAULT_LG_K,
@@ -159,11 +118,6 @@ def build_rollups(
     return Rollups(hourly, daily, monthly, Alignment(align), lg_k)
 
 
-def calendar_rollups(watched: DataFrame, lg_k: int = sketch.DEFAULT_LG_K) -> DataFrame:
-    """The three rollups in calendar (floor) buckets, stacked with a ``grain`` column."""
-    return build_rollups(watched, lg_k, Alignment.FLOOR).stacked()
-
-
 def traffic_profile(
     requests: DataFrame, lg_k: int = sketch.DEFAULT_LG_K, align: Alignment | str = Alignment.NEAREST
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions import sketch
 from footfall.functions.times import Alignment, TimeRange, bucket_labels
-from footfall.operators import audits, popularity, web
+from footfall.operators import audits, popularity, readership, web
 from footfall.operators.buckets import assign_buckets, filter_watchlist
 from footfall.operators.requests import attribute_by_log_cik, quarantine_bad_requests
 from footfall.operators.rollups import (
@@ -32,7 +32,7 @@ from footfall.operators.rollups import (
 )
 from footfall.plans.rollup_job import LogInputs, checkpointed_rollups, prepare, run_directory_job, run_rollup_job
 from footfall.plans.workspace import fresh_dir
-from footfall.sources import store
+from footfall.sources import rollup_store
 from footfall.sources.access_log import lines_around, scan_access_logs
 from footfall.sources.catalog import ArchiveTables
 from footfall.sources.lookup import company_directory, company_name_history, scan_company_lookup
@@ -244,9 +244,15 @@ def range_uniques_report(spark: SparkSession, root: str, start: str = DEMO_START
     return popularity.range_uniques(_rollups(spark, root, around=(start, end)), start, end)
 
 
-def range_uniques_multigrain_report(spark: SparkSession, root: str, start: str = LONG_START, end: str = LONG_END) -> DataFrame:
-    """Range distinct visitors from whole months, whole days and leftover hours."""
-    return popularity.range_uniques_multigrain(_rollups(spark, root, around=(start, end)), start, end)
+def range_uniques_multigrain_report(spark: SparkSession, root: str, start: str = LONG_START, end: str = LONG_END, store_root: str | None = None) -> DataFrame:
+    """Range distinct visitors from a store's whole months, whole days and leftover hours.
+
+    Without a store of its own, the report first fills one with the lines around the range.
+    """
+    if store_root is None:
+        store_root, t = fresh_dir(spark, "rollups"), ArchiveTables(spark, root)
+        run_rollup_job(lines_around(t.access_log, start, end), t.watchlist_lines, store_root)
+    return popularity.range_uniques_multigrain(rollup_store.read_cover(spark, store_root, start, end), start, end)
 
 
 def top_companies_reranked_report(spark: SparkSession, root: str, start: str = DEMO_START, end: str = DEMO_END) -> DataFrame:
@@ -399,7 +405,7 @@ def rollup_build_report(spark: SparkSession, root: str, out_root: str | None = N
     out_root = out_root or fresh_dir(spark, "rollups")
     t = ArchiveTables(spark, root)
     run_rollup_job(t.access_log, t.watchlist_lines, out_root).collect()
-    return _no_sketch(store.read_rollups(spark, out_root).stacked())
+    return _no_sketch(rollup_store.read_rollups(spark, out_root).stacked())
 
 
 def directory_build_report(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -413,7 +419,7 @@ def rollup_store_roundtrip_report(spark: SparkSession, root: str, out_root: str
     out_root = out_root or fresh_dir(spark, "roundtrip")
     t = ArchiveTables(spark, root)
     run_rollup_job(t.access_log, t.watchlist_lines, out_root).collect()
-    stored = store.read_rollups(spark, out_root)
+    stored = rollup_store.read_rollups(spark, out_root)
     re_daily = daily_uniques(stored.hourly, stored.align).select("date_time", "cik", F.col("unique_requests").alias("remerged"))
     re_monthly = monthly_uniques(stored.daily).select("date_time", "cik", F.col("unique_requests").alias("remerged"))
     hourly = stored.hourly.select(F.lit("hourly").alias("grain"), "date_time", "cik", "unique_requests", F.lit(None).cast("long").alias("remerged"))
@@ -430,7 +436,7 @@ def daily_ingest_upsert_report(spark: SparkSession, root: str, out_root: str | N
     t = ArchiveTables(spark, root)
     raw_log = spark.read.parquet(t.path("access_log"))
     ingest.ingest_daily_files(spark, raw_log, load_watchlist(t.watchlist_lines), out_root)
-    return _no_sketch(ingest.stored_rollups(spark, out_root).stacked())
+    return _no_sketch(rollup_store.read_rollups(spark, out_root).stacked())
 
 
 def _valid_lines_with_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -463,3 +469,25 @@ def company_bytes_report(spark: SparkSession, root: str) -> DataFrame:
     from footfall.operators.rollups import company_bytes
 
     return company_bytes(_inputs(spark, root).watched)
+
+
+# Readership ---------------------------------------------------------------------------
+
+
+def reading_sessions_report(spark: SparkSession, root: str) -> DataFrame:
+    """How deeply and how repeatedly visitors read each watched company's documents."""
+    requests = readership.without_crawlers(_valid_lines_with_flags(spark, root))
+    return readership.reading_sessions(requests, load_watchlist(ArchiveTables(spark, root).watchlist_lines))
+
+
+def search_peers_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each watched company's closest peers by visitors who read both on one day."""
+    requests = readership.without_crawlers(_valid_lines_with_flags(spark, root))
+    watched = filter_watchlist(requests, load_watchlist(ArchiveTables(spark, root).watchlist_lines))
+    return readership.search_peers(watched, _directory(spark, root))
+
+
+def interest_surges_report(spark: SparkSession, root: str) -> DataFrame:
+    """For every day, the named watched companies that drew unusually many visitors."""
+    inputs = _inputs(spark, root)
+    return readership.interest_surges(inputs.requests, inputs.watched, _directory(spark, root))

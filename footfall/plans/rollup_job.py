@@ -2,12 +2,7 @@
 
 ``run_rollup_job`` is the whole batch: daily log files and the watchlist in;
 the quarantine, the hourly byte series and the hourly, daily and monthly
-sketch rollups out. The log is aggregated once, into an hourly traffic table
-per company (requests, bytes, and a visitor sketch for watched companies);
-the byte series and the hourly rollup are derived from that table, the daily
-rollup is merged from the written hourly table and the monthly from the daily.
-Each stage reads the previous stage's small output instead of recomputing it,
-and a lost executor never forces a rescan of the log.
+sketch rollups out, published together (``footfall.plans.ingest.build_store``).
 """
 
 from __future__ import annotations
@@ -15,36 +10,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from footfall.functions import sketch
 from footfall.functions.times import Alignment
 from footfall.operators.buckets import filter_watchlist
-from footfall.operators.requests import OnBad, normalize_requests, quarantine_bad_requests
-from footfall.operators.rollups import (
-    GRAINS,
-    Rollups,
-    build_rollups,
-    bytes_from_traffic,
-    daily_uniques,
-    hourly_from_traffic,
-    hourly_traffic,
-    hourly_uniques,
-    monthly_uniques,
-)
+from footfall.operators.requests import OnBad, normalize_requests
+from footfall.operators.rollups import Rollups, daily_uniques, hourly_uniques, monthly_uniques, rollup_row_counts
+from footfall.plans.ingest import build_store
 from footfall.plans.workspace import shared_root
-from footfall.sources import store
+from footfall.sources import rollup_store, store
 from footfall.sources.access_log import scan_access_logs
 from footfall.sources.lookup import company_directory, scan_company_lookup
 from footfall.sources.watchlist import load_watchlist
 
 
-# Requests, bytes and watched-visitor sketch per hour label and company, for
-# all companies: the one table written from the log, from which the byte
-# series and the hourly rollup are both derived.
-TRAFFIC = "traffic_hourly"
-
-
 @dataclass(frozen=True)
 class LogInputs:
     """Typed inputs shared by the log jobs."""
@@ -63,17 +42,6 @@ def prepare(raw_log: DataFrame, watchlist_lines: DataFrame, on_bad: OnBad | str
     return LogInputs(lines, normalize_requests(lines, on_bad), load_watchlist(watchlist_lines))
 
 
-def log_rollups(
-    raw_log: DataFrame,
-    watchlist_lines: DataFrame,
-    lg_k: int = sketch.DEFAULT_LG_K,
-    align: Alignment | str = Alignment.NEAREST,
-    on_bad: OnBad | str = OnBad.DROP,
-) -> Rollups:
-    """Rollups computed straight from the log, without storing them."""
-    return build_rollups(prepare(raw_log, watchlist_lines, on_bad).watched, lg_k, align)
-
-
 def checkpointed_rollups(
     watched: DataFrame, lg_k: int = sketch.DEFAULT_LG_K, align: Alignment | str = Alignment.NEAREST
 ) -> Rollups:
@@ -99,43 +67,15 @@ def run_rollup_job(
     align: Alignment | str = Alignment.NEAREST,
     on_bad: OnBad | str = OnBad.DROP,
 ) -> DataFrame:
-    """Run the batch and return the row counts of the four written tables.
+    """Run the batch and return the row counts of the byte series and the three rollups.
 
     With ``on_bad="fail"`` the first line without a valid time or accession
-    stops the job before anything is committed; with ``"drop"`` such lines are
+    stops the job before anything is published; with ``"drop"`` such lines are
     written to the quarantine table and skipped.
     """
     spark = raw_log.sparkSession
-    align = Alignment(align)
-    inputs = prepare(raw_log, watchlist_lines, on_bad)
-    if OnBad(on_bad) is OnBad.DROP:
-        store.write_table(quarantine_bad_requests(inputs.lines), out_root, "quarantine")
-    store.write_settings(spark, out_root, align, lg_k)
-
-    store.write_table(hourly_traffic(inputs.requests, inputs.watchlist, lg_k, align), out_root, TRAFFIC)
-    traffic = store.read_table(spark, out_root, TRAFFIC)
-    store.write_table(bytes_from_traffic(traffic), out_root, "bytes_hourly")
-    store.write_grain(hourly_from_traffic(traffic), out_root, "hourly")
-    hourly = store.read_grain(spark, out_root, "hourly")
-    store.write_grain(daily_uniques(hourly, align), out_root, "daily")
-    daily = store.read_grain(spark, out_root, "daily")
-    store.write_grain(monthly_uniques(daily), out_root, "monthly")
-    return stored_row_counts(spark, out_root)
-
-
-def stored_row_counts(spark, root: str) -> DataFrame:
-    """Row counts of the stored byte series and rollups (the load audit)."""
-    names = ["bytes_hourly", *[f"uniques_{g}" for g in GRAINS]]
-    parts = [
-        store.read_table(spark, root, n).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(n).alias("table_name"), "row_count"
-        )
-        for n in names
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    build_store(spark, raw_log, load_watchlist(watchlist_lines), out_root, lg_k, align, on_bad)
+    return rollup_row_counts(rollup_store.read_bytes(spark, out_root), rollup_store.read_rollups(spark, out_root))
 
 
 def run_directory_job(lookup_lines: DataFrame, out_root: str) -> DataFrame:

@@ -11,15 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.sources import rollup_store
 from footfall.sources.lookup import company_directory, scan_company_lookup
 from footfall.sources.watchlist import load_watchlist
 from footfall.streaming.rollups import (
     StreamPaths,
     current_bytes,
     current_leaderboard,
-    current_rollups,
     read_log_stream,
-    settle_leaderboard,
     start_hourly_bytes,
     start_leaderboard,
     start_rollups,
@@ -43,11 +42,10 @@ def run_hourly_bytes_stream(spark: SparkSession, source: str, out_root: str, fil
 def run_rollup_streams(
     spark: SparkSession, source: str, watchlist_lines: DataFrame, out_root: str, files_per_batch: int = 30, trigger: dict | None = None
 ) -> DataFrame:
-    """Hourly, daily and monthly rollups kept by stateful streams; returns the published rows."""
+    """Hourly, daily and monthly rollups kept in a rollup store; returns its rows."""
     paths = StreamPaths(out_root)
-    lines = read_log_stream(spark, source, files_per_batch)
-    _wait(start_rollups(lines, load_watchlist(watchlist_lines), paths, trigger=trigger))
-    return current_rollups(spark, paths)
+    _wait([start_rollups(read_log_stream(spark, source, files_per_batch), load_watchlist(watchlist_lines), paths, trigger)])
+    return rollup_store.read_rollups(spark, paths.store).stacked()
 
 
 def run_trailing_day_leaderboard(
@@ -63,8 +61,5 @@ def run_trailing_day_leaderboard(
     paths = StreamPaths(out_root)
     lines = read_log_stream(spark, source, files_per_batch)
     directory = company_directory(scan_company_lookup(lookup_lines))
-    hourly = start_rollups(lines, load_watchlist(watchlist_lines), paths, trigger=trigger, grains=("hourly",))
-    board = start_leaderboard(read_log_stream(spark, source, files_per_batch), directory, paths, trigger=trigger)
-    _wait([*hourly, board])
-    settle_leaderboard(spark, paths, directory)
+    _wait([start_leaderboard(lines, load_watchlist(watchlist_lines), directory, paths, trigger=trigger)])
     return current_leaderboard(spark, paths)

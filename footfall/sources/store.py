@@ -1,20 +1,7 @@
-"""The rollup store: Parquet tables under one root folder.
-
-Layout under ``root``:
-
-- ``uniques_hourly``, ``uniques_daily``, ``uniques_monthly``: ``date_time,
-  cik, hll, unique_requests`` partitioned by ``bucket_month`` (``yyyy-MM`` of
-  the label), so range reads prune whole months;
-- ``traffic_hourly``: per hour label and company (all companies), requests,
-  bytes and, for watched companies, the visitor sketch;
-- ``bytes_hourly``: ``date_time, size``;
-- ``quarantine``: invalid log lines with their reason;
-- ``settings``: the alignment and sketch precision the rollups were built with,
-  checked on read because rollups of different settings must never be merged.
-
-Each table is replaced whole on write. Spark writes ``_SUCCESS`` only when a
-job commits, and readers refuse a table without it, so a stopped write is
-never read and the rerun replaces it.
+"""Plain stored tables, and rollups published to a database.
+
+Spark writes ``_SUCCESS`` only when a job commits, and readers refuse a table
+without it, so a stopped write is never read and the rerun replaces it.
 """
 
 from __future__ import annotations
@@ -22,13 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from footfall.functions.times import Alignment, TimeRange, bound_literal, plus_days
 from footfall.operators.rollups import GRAINS, Rollups
 
-PARTITION = "bucket_month"
-
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, name)
@@ -41,16 +24,9 @@ def _committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_table(df: DataFrame, root: str, name: str, partition: str | None = None) -> None:
-    """Replace a table whole, whatever the session's partition overwrite mode.
-
-    Static overwrite removes every old partition (dynamic overwrite would keep
-    months the new data lacks) and commits with a ``_SUCCESS`` marker.
-    """
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition:
-        writer = writer.partitionBy(partition)
-    writer.parquet(table_path(root, name))
+def write_table(df: DataFrame, root: str, name: str) -> None:
+    """Replace a table whole."""
+    df.write.mode("overwrite").parquet(table_path(root, name))
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -60,67 +36,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def with_partition(df: DataFrame) -> DataFrame:
-    return df.withColumn(PARTITION, F.date_format(F.col("date_time").cast("date"), "yyyy-MM"))
-
-
-def write_rollups(rollups: Rollups, root: str) -> None:
-    """Replace the three rollup tables, sketches included, and their settings."""
-    for g in GRAINS:
-        write_table(with_partition(rollups.grain(g)), root, f"uniques_{g}", PARTITION)
-    spark = rollups.hourly.sparkSession
-    settings = spark.createDataFrame([(rollups.align.value, rollups.lg_k)], "align STRING, lg_k INT")
-    write_table(settings.coalesce(1), root, "settings")
-
-
-def write_grain(rows: DataFrame, root: str, grain: str) -> None:
-    """Replace one rollup table, clustered so each month partition gets few, well-sized files.
-
-    The ``rebalance`` hint lets adaptive execution split a heavy month over
-    several tasks and merge light ones, instead of every task writing a small
-    file into every month it holds.
-    """
-    rows = with_partition(rows.select("date_time", "cik", "hll", "unique_requests")).hint("rebalance", PARTITION)
-    write_table(rows, root, f"uniques_{grain}", PARTITION)
-
-
-def write_settings(spark: SparkSession, root: str, align: Alignment, lg_k: int) -> None:
-    settings = spark.createDataFrame([(Alignment(align).value, lg_k)], "align STRING, lg_k INT")
-    write_table(settings.coalesce(1), root, "settings")
-
-
-def read_settings(spark: SparkSession, root: str) -> tuple[Alignment, int]:
-    row = read_table(spark, root, "settings").first()
-    return Alignment(row["align"]), int(row["lg_k"])
-
-
-def read_grain(spark: SparkSession, root: str, grain: str, start=None, end=None) -> DataFrame:
-    """One stored rollup, optionally only labels in ``[start, end]``.
-
-    The range adds a predicate on the month partition column (months of the
-    bounds widened by a day either way), so Spark prunes partitions before the
-    label filter runs on the remaining files.
-    """
-    df = read_table(spark, root, f"uniques_{grain}")
-    if start is not None and end is not None:
-        rng = TimeRange.of(start, end)
-        lo = F.date_format(plus_days(bound_literal(rng.start), -1).cast("date"), "yyyy-MM")
-        hi = F.date_format(plus_days(bound_literal(rng.end), 1).cast("date"), "yyyy-MM")
-        df = df.where(F.col(PARTITION).between(lo, hi)).where(rng.contains(F.col("date_time")))
-    return df.select("date_time", "cik", "hll", "unique_requests")
-
-
-def read_rollups(spark: SparkSession, root: str, start=None, end=None) -> Rollups:
-    """The three stored rollups with the settings they were built with.
-
-    With a range, each grain reads only the month partitions around it; the
-    query layer's own range filter then picks the exact labels.
-    """
-    align, lg_k = read_settings(spark, root)
-    parts = {g: read_grain(spark, root, g, start, end) for g in GRAINS}
-    return Rollups(parts["hourly"], parts["daily"], parts["monthly"], align, lg_k)
-
-
 def write_rollups_jdbc(rollups: Rollups, url: str, properties: dict, prefix: str = "unique_requests_") -> None:
     """Replace one database table per grain with ``date_time, cik, hll, unique_requests``.
 

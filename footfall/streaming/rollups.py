@@ -1,46 +1,36 @@
-"""Rollups kept current while log lines arrive, with Structured Streaming.
-
-The same batch operators (scan, validation, attribution, watchlist filter,
-bucket labels) apply unchanged to the streaming DataFrame of log lines. Each
-grain is one stateful aggregation keyed by its bucket label and company:
-
-- there is no watermark: a watermark follows the latest time seen, so one line
-  dated ahead, or files that land out of order, would make Spark drop good
-  lines without an error. State therefore keeps every bucket, one sum or one
-  sketch each, and is as large as the rollup itself;
-- the query runs in update mode, so every micro-batch publishes the buckets
-  it changed, with their full current value, to an idempotent changelog
-  (``footfall.streaming.changelog``);
-- Spark's checkpoint holds source offsets and aggregation state, so a stopped
-  query resumes where it stopped and never counts a line twice. Byte sums are
-  not idempotent, which is why they are kept in Spark's exactly-once state
-  rather than merged by hand.
+"""Rollups, byte totals and a leaderboard kept current while log lines arrive.
+
+The stream of lines goes into the same rollup store that batch jobs write: each
+micro-batch is merged and published as one version, which also records the
+micro-batch, so a repeated one adds nothing. No line is too late: there is no
+watermark, and a bucket of any age can still be merged.
+
+``start_hourly_bytes`` keeps byte totals alone, in Spark's own streaming state, and
+publishes changed hours to a changelog (``footfall.streaming.changelog``).
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions import sketch
-from footfall.functions.times import Alignment, bucket_labels, plus_hours
-from footfall.operators.buckets import filter_watchlist
-from footfall.operators.popularity import DEFAULT_K, attach_company_names, rank_top
+from footfall.functions.times import Alignment, bucket_labels
+from footfall.operators.popularity import DEFAULT_K, top_companies
 from footfall.operators.requests import normalize_requests
+from footfall.plans.ingest import stream_into_store
+from footfall.sources import rollup_store
 from footfall.sources.access_log import LOG_FIELDS, scan_access_logs
 from footfall.streaming import changelog
 
 LOG_TABLE_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in (*LOG_FIELDS, "file_name")])
 
-# Columns of a published rollup.
-PUBLISHED = f"date_time timestamp_ntz, cik string, unique_requests long, {changelog.BATCH} long"
-LABEL_OF = {"hourly": "hour", "daily": "day", "monthly": "month"}
-
 
 def read_log_stream(spark: SparkSession, path: str, files_per_batch: int = 30) -> DataFrame:
     """Stream of log lines from landed Parquet files (15 string fields and ``file_name``), oldest files first."""
@@ -63,6 +53,10 @@ class StreamPaths:
 
     root: str
 
+    @property
+    def store(self) -> str:
+        return os.path.join(self.root, "store")
+
     def table(self, name: str) -> str:
         return os.path.join(self.root, "tables", name)
 
@@ -70,9 +64,9 @@ class StreamPaths:
         return os.path.join(self.root, "checkpoints", name)
 
 
-def _start(df: DataFrame, name: str, paths: StreamPaths, sink, trigger: dict) -> StreamingQuery:
+def _start(df: DataFrame, name: str, paths: StreamPaths, sink, trigger: dict, mode: str = "update") -> StreamingQuery:
     return (
-        df.writeStream.outputMode("update")
+        df.writeStream.outputMode(mode)
         .queryName(f"{name}_{abs(hash(paths.root)) % 10**8}")
         .option("checkpointLocation", paths.checkpoint(name))
         .foreachBatch(sink)
@@ -90,19 +84,6 @@ def hourly_bytes_stream(requests: DataFrame, align: Alignment | str = Alignment.
     )
 
 
-def rollup_stream(
-    watched: DataFrame, grain: str, lg_k: int = sketch.DEFAULT_LG_K, align: Alignment | str = Alignment.NEAREST
-) -> DataFrame:
-    """One grain's sketches, keyed by bucket label and company, from the request stream."""
-    label = bucket_labels(F.col("ts"), align)[LABEL_OF[grain]]
-    return (
-        watched.select(label.alias("date_time"), F.col("company").alias("cik"), "ip")
-        .groupBy("date_time", "cik")
-        .agg(sketch.sketch_agg("ip", lg_k).alias("hll"))
-        .withColumn("unique_requests", sketch.estimate("hll"))
-    )
-
-
 def start_hourly_bytes(lines: DataFrame, paths: StreamPaths, trigger: dict | None = None) -> StreamingQuery:
     table = paths.table("bytes_hourly")
     return _start(
@@ -111,99 +92,49 @@ def start_hourly_bytes(lines: DataFrame, paths: StreamPaths, trigger: dict | Non
     )
 
 
-def start_rollups(
-    lines: DataFrame, watchlist: DataFrame, paths: StreamPaths, lg_k: int = sketch.DEFAULT_LG_K, trigger: dict | None = None,
-    grains: tuple[str, ...] = ("hourly", "daily", "monthly"),
-) -> list[StreamingQuery]:
-    """One query per grain over the same line stream."""
-    queries = []
-    for grain in grains:
-        watched = filter_watchlist(valid_requests(lines), watchlist)
-        table = paths.table(f"uniques_{grain}")
-        queries.append(
-            _start(
-                rollup_stream(watched, grain, lg_k), f"uniques_{grain}", paths,
-                lambda df, batch_id, table=table: changelog.write_batch(df.drop("hll"), table, batch_id),
-                trigger or {"availableNow": True},
-            )
-        )
-    return queries
-
-
 def current_bytes(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return changelog.latest(spark, paths.table("bytes_hourly"), ["date_time"])
 
 
-def current_rollups(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The published rollups as of the last micro-batch, with a ``grain`` column."""
-    parts = [
-        changelog.latest(spark, paths.table(f"uniques_{g}"), ["date_time", "cik"]).select(
-            F.lit(g).alias("grain"), "date_time", "cik", "unique_requests"
-        )
-        for g in ("hourly", "daily", "monthly")
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+def start_rollups(
+    lines: DataFrame, watchlist: DataFrame, paths: StreamPaths, trigger: dict | None = None, then: Callable[[SparkSession, int], None] | None = None
+) -> StreamingQuery:
+    """Add arriving lines to the rollup store; ``then`` runs after each micro-batch is published."""
+    add = stream_into_store(lines.sparkSession, watchlist, paths.store)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        add(batch, batch_id)
+        if then:
+            then(batch.sparkSession, batch_id)
+
+    return _start(lines, "rollups", paths, sink, trigger or {"availableNow": True}, "append")
 
 
-def leaderboard_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, paths: StreamPaths, directory: DataFrame, k: int = DEFAULT_K
-) -> None:
-    """Recompute the trailing-day leaderboard after one micro-batch of valid requests.
+def trailing_day_top(spark: SparkSession, store_root: str, directory: DataFrame, k: int = DEFAULT_K) -> DataFrame | None:
+    """The top ``k`` named companies of the store's latest 24 hourly buckets; None for a store without requests.
 
-    The latest hour label so far is the larger of this batch's and the one
-    recorded by earlier batches; the window is the 24 hour labels ending
-    there, read from the published hourly rollup. Replaying a batch rewrites
-    the same rows.
+    Reads the newest month of byte sums and two days of hourly rows, however long the history is.
     """
-    marks = paths.table("latest_hour")
-    seen = batch.select(F.max(bucket_labels(F.col("ts"))["hour"]).alias("latest"))
-    if changelog.has_batches(spark, marks):
-        earlier = changelog.read_all(spark, marks).where(F.col(changelog.BATCH) < batch_id).select("latest")
-        seen = seen.unionByName(earlier)
-    latest = seen.agg(F.max("latest").alias("latest"))
-    changelog.write_batch(latest, marks, batch_id)
-    publish_leaderboard(spark, batch_id, paths, directory, k)
-
-
-def publish_leaderboard(spark: SparkSession, batch_id: int, paths: StreamPaths, directory: DataFrame, k: int = DEFAULT_K) -> None:
-    """Rank the 24 hours up to a batch's latest hour from the hourly rollup as published so far."""
-    marks = paths.table("latest_hour")
-    hourly_root = paths.table("uniques_hourly")
-    latest = changelog.read_all(spark, marks).where(F.col(changelog.BATCH) == batch_id).select("latest")
-    if not changelog.has_batches(spark, hourly_root):
-        return
-    hourly = changelog.latest(spark, hourly_root, ["date_time", "cik"], schema=PUBLISHED)
-    window = hourly.join(F.broadcast(latest), F.col("date_time").between(plus_hours(F.col("latest"), -23), F.col("latest")))
-    totals = window.groupBy("cik").agg(F.sum("unique_requests").cast("long").alias("sum_unique_requests"))
-    top = rank_top(attach_company_names(totals, directory), "sum_unique_requests", k)
-    changelog.write_batch(top.select("rank", "company_name", "cik", "sum_unique_requests"), paths.table("leaderboard"), batch_id)
+    version = rollup_store.current(spark, store_root)
+    newest = sorted(rollup_store.slices_of(version, rollup_store.BYTES))[-1:]
+    if not newest:
+        return None
+    latest = rollup_store.read_slices(spark, store_root, version, newest).agg(F.max("date_time")).first()[0]
+    start = latest - timedelta(hours=23)
+    return top_companies(rollup_store.read_rollups(spark, store_root, start, latest, version), directory, start, latest, k)
 
 
 def start_leaderboard(
-    lines: DataFrame, directory: DataFrame, paths: StreamPaths, k: int = DEFAULT_K, trigger: dict | None = None
+    lines: DataFrame, watchlist: DataFrame, directory: DataFrame, paths: StreamPaths, k: int = DEFAULT_K, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep the top ``k`` named companies of the latest 24 hourly buckets current.
-
-    Runs beside the hourly rollup query and reads what it has published.
-    """
-    spark = lines.sparkSession
-    return (
-        valid_requests(lines)
-        .select("ts")
-        .writeStream.queryName(f"leaderboard_{abs(hash(paths.root)) % 10**8}")
-        .option("checkpointLocation", paths.checkpoint("leaderboard"))
-        .foreachBatch(lambda df, batch_id: leaderboard_batch(spark, df, batch_id, paths, directory, k))
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    """Keep the rollup store and the top ``k`` named companies of its latest day current."""
 
+    def rank(spark: SparkSession, batch_id: int) -> None:
+        top = trailing_day_top(spark, paths.store, directory, k)
+        if top is not None:
+            changelog.write_batch(top, paths.table("leaderboard"), batch_id)
 
-def settle_leaderboard(spark: SparkSession, paths: StreamPaths, directory: DataFrame, k: int = DEFAULT_K) -> None:
-    """Rank once more when both streams have ended: the last batch may have run ahead of the hourly rollup."""
-    marks = paths.table("latest_hour")
-    if changelog.has_batches(spark, marks):
-        last = changelog.read_all(spark, marks).agg(F.max(changelog.BATCH)).first()[0]
-        publish_leaderboard(spark, last, paths, directory, k)
+    return start_rollups(lines, watchlist, paths, trigger, rank)
 
 
 def current_leaderboard(spark: SparkSession, paths: StreamPaths) -> DataFrame:

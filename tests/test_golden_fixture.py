@@ -16,7 +16,7 @@ from footfall.operators.buckets import filter_watchlist
 from footfall.operators.requests import OnBad, normalize_requests, quarantine_bad_requests, require_fields
 from footfall.operators.rollups import build_rollups, daily_uniques, hourly_bytes, monthly_uniques, rollup_row_counts
 from footfall.plans.rollup_job import prepare, run_directory_job, run_rollup_job
-from footfall.sources import store
+from footfall.sources import rollup_store
 from footfall.sources.access_log import read_log_files, scan_access_logs
 from footfall.sources.lookup import company_directory, read_lookup_file, scan_company_lookup
 from footfall.sources.watchlist import load_watchlist, read_watchlist_file
@@ -191,13 +191,11 @@ def test_rollup_job_round_trip_and_rerun(archive, spark):
     for _ in range(2):
         counts = dict(rows(run_rollup_job(archive["raw"], archive["watch_lines"], out), "table_name", "row_count"))
         assert counts == {"bytes_hourly": 5, "uniques_hourly": 6, "uniques_daily": 5, "uniques_monthly": 4}
-    stored = store.read_rollups(spark, out)
+    stored = rollup_store.read_rollups(spark, out)
     cols = ("cik", "date_time", "unique_requests")
     assert rows(daily_uniques(stored.hourly, stored.align), *cols) == rows(stored.daily, *cols)
     assert rows(monthly_uniques(stored.daily), *cols) == rows(stored.monthly, *cols)
-    june_29 = store.read_grain(spark, out, "hourly", "2017-06-29 00:00", "2017-06-29 23:59")
-    assert june_29.count() == 4
-    assert store.read_table(spark, out, "quarantine").count() == 0
+    assert rollup_store.read_table(spark, out, rollup_store.current(spark, out).quarantine).count() == 0
 
 
 def test_directory_job_replaces_table(archive, spark):

@@ -7,11 +7,10 @@ global sort, and stored rollups are pruned by month partition.
 
 import contextlib
 import io
-import os
 
 from footfall.plans import reports
 from footfall.plans.rollup_job import run_rollup_job
-from footfall.sources import store
+from footfall.sources import rollup_store
 from footfall.sources.catalog import ArchiveTables
 
 
@@ -62,14 +61,14 @@ def test_no_python_in_any_report(spark, sf001):
         assert not any(node in text for node in PYTHON_NODES), name
 
 
-def test_stored_range_read_prunes_month_partitions(spark, sf001, tmp_path):
+def test_stored_range_read_opens_only_its_days(spark, sf001, tmp_path):
     t = ArchiveTables(spark, sf001)
     out = str(tmp_path / "store")
-    run_rollup_job(t.access_log, t.watchlist_lines, out).collect()
-    text = plan(store.read_grain(spark, out, "hourly", "2017-06-03 08:00", "2017-06-16 08:00"))
-    assert "PartitionFilters: [isnotnull(bucket_month" in text
-    assert "PushedFilters:" in text and "date_time" in text.split("PushedFilters:")[1].splitlines()[0]
-    assert os.path.isdir(os.path.join(out, "uniques_hourly", "bucket_month=2017-06"))
+    run_rollup_job(t.access_log, t.watchlist_lines, out)
+    stored = rollup_store.read_rollups(spark, out, "2017-06-03 08:00", "2017-06-05 08:00")
+    files = stored.hourly.inputFiles()
+    assert files and {f.split("slice=")[1].split("/")[0] for f in files} <= {f"hourly-2017-06-0{d}" for d in (3, 4, 5)}
+    assert "ReadSchema: struct<cik:string,whole:boolean,unique_requests:bigint>" in plan(stored.hourly.groupBy("cik").sum("unique_requests"))
 
 
 def test_range_reports_prune_the_log_by_date(spark, sf001):
