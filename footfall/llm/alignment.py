@@ -74,13 +74,14 @@ def _piece_aligner(a_file: bytes, b_file: bytes) -> PieceTable:
     a_model.encode_special_tokens = True
     a_bytes, b_bytes = byte_level_tokens(a_model), piece_tokens(b_model)
     a_sizes, b_sizes = np.array([*map(len, a_bytes)]), np.array([*map(len, b_bytes)])
+    written = [f"{i}{sign}" for i in range(max(len(a_bytes), len(b_bytes))) for sign in ",|;"]
 
     def align(pieces: list[str]) -> list:
         a_ids = [e.ids for e in a_model.encode_batch_fast(pieces, add_special_tokens=False)]
         # The model puts a space before each text, but not before an empty one.
         b_ids = [ids or [b_model.piece_to_id(SPACE)] for ids in b_model.encode([p[1:] for p in pieces], num_threads=1)]
-        joined = lambda names, ids: b"".join(map(names.__getitem__, ids))
-        right = [joined(a_bytes, a) == joined(b_bytes, b) == p.encode() for p, a, b in zip(pieces, a_ids, b_ids)]
+        of_a, of_b, join = a_bytes.__getitem__, b_bytes.__getitem__, b"".join
+        right = [join(map(of_a, a)) == join(map(of_b, b)) == p.encode() for p, a, b in zip(pieces, a_ids, b_ids)]
         a_of, b_of = ([ids for ids, ok in zip(every, right) if ok] for every in (a_ids, b_ids))
         a, b = (np.array([i for ids in every for i in ids], np.int64) for every in (a_of, b_of))
         groups = token_groups(a_sizes[a], b_sizes[b])
@@ -90,8 +91,8 @@ def _piece_aligner(a_file: bytes, b_file: bytes) -> PieceTable:
         side = np.repeat([0, 1], [len(a), len(b)])
         order = np.argsort(2 * group + side, kind="stable")
         ends = np.diff(2 * group[order] + side[order], append=-1) != 0
-        sign = np.where(ends, np.array(["|", ";"])[side[order]], ",")
-        text = [f"{i}{s}" for i, s in zip(np.concatenate([a, b])[order].tolist(), sign.tolist())]
+        sign = np.where(ends, 1 + side[order], 0)
+        text = [*map(written.__getitem__, (3 * np.concatenate([a, b])[order] + sign).tolist())]
 
         links = (a[groups.a] << 32) | b[groups.b]
         a_ends, b_ends = np.cumsum([*map(len, a_of)], dtype=np.int64), np.cumsum([*map(len, b_of)], dtype=np.int64)
