@@ -6,7 +6,7 @@ Commands:
   the watchlist CSV, writes the quarantine, the hourly byte series and the
   hourly, daily and monthly rollups under ``--store``.
 - ``directory``: reads the name lookup file and replaces the stored directory.
-- ``ingest``: merges daily log files not yet ingested into an incremental store.
+- ``ingest``: merges daily log files not yet ingested into a rollup store.
 - ``top``: the ranking of a range from the stored rollups and directory.
 - ``report``: any named report over a folder of landed Parquet tables.
 """
@@ -37,7 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     d.add_argument("--lookup", required=True, help="ISO-8859-1 lookup file of NAME:CIK: lines")
     d.add_argument("--store", required=True)
 
-    i = sub.add_parser("ingest", help="merge new daily files into an incremental store")
+    i = sub.add_parser("ingest", help="merge new daily files into a rollup store")
     i.add_argument("--logs", required=True)
     i.add_argument("--watchlist", required=True)
     i.add_argument("--store", required=True)
