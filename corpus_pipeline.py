@@ -42,8 +42,7 @@ def masked_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take documents from each source by weight; a document taken twice has two rows."""
-    rows = mixed_documents(mix_sources(docs, repeating_weights), docs.columns)
-    return rows.withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS)
+    return mixed_documents(mix_sources(docs, repeating_weights), COLUMNS)
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -90,15 +90,12 @@ def mix_sources(
     return rows.select("kept.*", "size", "source_size", "target", taken.cast("long").alias("taken"))
 
 
-def mixed_documents(mixed: DataFrame, columns: Sequence[str], text_col: str = "text") -> DataFrame:
-    """The mixture as documents: one row for each time a document is taken.
+def mixed_documents(mixed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The mixture as documents: one row for each time a document is taken, always with its whole text.
 
-    The document where a source's budget ends gives a last row with only its
-    first words, as many as the budget still holds.
+    The document where a source's budget ends is kept or left out, whichever
+    brings the source nearer to its budget, so a source misses it by half a
+    document at most.
     """
-    times = F.expr("if(size > 0, cast(ceil(taken / size) as int), 0)")
-    rows = mixed.filter("taken > 0").withColumn("time_", F.explode(F.sequence(F.lit(1), times)))
-    left = F.col("taken") - (F.col("time_") - 1) * F.col("size")
-    words = F.regexp_extract_all(F.col(text_col), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    text = F.when(left >= F.col("size"), F.col(text_col)).otherwise(F.array_join(F.slice(words, F.lit(1), left.cast("int")), ""))
-    return rows.withColumn(text_col, text).select(*columns)
+    times = F.expr("if(size > 0, cast((2 * taken + size) div (2 * size) as int), 0)")
+    return mixed.withColumn("time_", F.explode(F.array_repeat(F.lit(True), times))).select(*columns)
