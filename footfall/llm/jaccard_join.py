@@ -12,9 +12,10 @@ Two documents link when the Jaccard similarity of their sets of distinct
 3. Each group is compared with one group that shares its prefix shingles (the
    pivot), and each member with its own group's first member. This joins large
    families of copies without forming their pairs.
-4. Shingles that still connect different components give the remaining pairs
-   of groups. Size and position filters drop those that cannot reach the
-   similarity; the others are expanded to members and verified on full sets.
+4. Shingles that still connect different components give the remaining pairs.
+   The place of a shingle in a set's ranking bounds how large a partner can be,
+   so a copy with many words of its own leaves a family before pairs are formed.
+   Pairs that pass the size and position filters are verified on their texts.
 
 Shingles are 64-bit fingerprints; sets are compared pair by pair, so a false
 link would need many colliding fingerprints within two documents.
@@ -34,7 +35,7 @@ from pyspark.sql import types as T
 from footfall.functions.joins import bounded_broadcast
 from footfall.llm.components import connected_components
 from footfall.llm.fingerprints import shingle_fingerprints, text_runs, word_fingerprints
-from footfall.llm.storage import written
+from footfall.llm.storage import temporary, written
 
 SLOT_BITS = 18
 
@@ -54,8 +55,9 @@ def shingle_levels(texts: DataFrame, width: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = np.zeros(1 << SLOT_BITS, dtype=np.int64)
         for batch in batches:
-            for found in _shingles(batch, width):
-                slots += 0 if not len(found) else np.bincount((found >> np.uint64(64 - SLOT_BITS)).astype(np.int64), minlength=len(slots))
+            for _, run in text_runs(batch.column("text").cast(pa.binary()).to_pylist()):
+                found = np.concatenate(list(shingle_fingerprints(*word_fingerprints(run), width)))
+                slots += np.bincount((found >> np.uint64(64 - SLOT_BITS)).astype(np.int64), minlength=len(slots))
         used = np.flatnonzero(slots)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(slots[used])], ["slot", "n"])
 
@@ -63,8 +65,9 @@ def shingle_levels(texts: DataFrame, width: int) -> np.ndarray:
     counts = np.zeros(1 << SLOT_BITS)
     counts[rows["slot"].to_numpy(np.int64)] = rows["n"].to_numpy(np.float64)
     usual = max(1.0, counts.mean())
-    above = np.log2(np.maximum(counts, 1) / usual)
-    return np.where(counts > usual + 4 * usual**0.5, 1 + np.clip(8 * above, 0, 254), 0).astype(np.uint8)
+    # Measured against the spread of usual slots, so common shingles stand out in a large corpus too.
+    above = (counts - usual) / (4 * usual**0.5)
+    return np.where(above > 1, 1 + np.clip(8 * np.log2(np.maximum(above, 1)), 0, 254), 0).astype(np.uint8)
 
 
 def _signatures(levels: np.ndarray, width: int, percent: int) -> Callable:
@@ -101,13 +104,28 @@ def parity_bits(found: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
 
 
-def _full_sets(width: int) -> Callable:
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _similar(width: int, percent: int) -> Callable:
+    """Keep the pairs whose texts have similar enough sets."""
+
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, right = None, np.zeros(0, np.uint64)
         for batch in batches:
-            found = [np.unique(x).view(np.int64) for x in _shingles(batch, width)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), _lists(found)], ["id", "shingles"])
+            kept = []
+            for i in range(len(batch)):
+                x, y = (batch.column(c)[i].as_py() for c in ("x", "y"))
+                if y != last:  # a pivot's pairs follow one another
+                    last, right = y, _set(y, width)
+                left = _set(x, width)
+                both = len(left) + len(right) - len(np.union1d(left, right))
+                if 100 * both >= percent * (len(left) + len(right) - both):
+                    kept.append(i)
+            yield batch.select(["a", "b"]).take(pa.array(kept, pa.int64()))
+
+    return similar
+
 
-    return sets
+def _set(text: bytes | None, width: int) -> np.ndarray:
+    return np.unique(next(shingle_fingerprints(*word_fingerprints([text or b""]), width)))
 
 
 def possible_links(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
@@ -125,19 +143,30 @@ def possible_links(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFra
 
 
 def verified_links(pairs: DataFrame, signed: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose documents' full shingle sets are similar enough."""
-    pairs = written(possible_links(pairs, signed, percent), "possible-links")
-    named = bounded_broadcast(written(pairs.select("a").union(pairs.select("b")).distinct().toDF("id"), "named"))
-    id_type = texts.schema["id"].dataType
-    schema = T.StructType([T.StructField("id", id_type), T.StructField("shingles", T.ArrayType(T.LongType(), False))])
-    sets = written(texts.join(named, "id", "left_semi").mapInArrow(_full_sets(width), schema), "sets")
-    both = F.size(F.array_intersect("x", "y"))
-    return (
-        pairs.join(sets.toDF("a", "x"), "a")
-        .join(sets.toDF("b", "y"), "b")
-        .filter(100 * both >= percent * (F.size("x") + F.size("y") - both))
-        .select("a", "b")
-    )
+    """Those of ``pairs(a, b)`` whose documents' full shingle sets are similar enough, as a written table."""
+    pairs, drop_pairs = temporary(possible_links(pairs, signed, percent), "possible-links")
+    text = lambda x, name: texts.select(F.col("id").alias(x), F.col("text").cast("binary").alias(name))
+    both = pairs.join(text("a", "x"), "a").join(text("b", "y"), "b")
+    links = written(both.mapInArrow(_similar(width, percent), pairs.schema), "links")
+    drop_pairs()
+    return links
+
+
+def open_entries(entries: DataFrame, percent: int) -> DataFrame:
+    """Those of ``entries(shingle, component, size, place, ...)`` that can still link two components.
+
+    Shingles are ranked alike in all sets. If the first shingle that two sets
+    share has ``place`` others before it in one of them, those are not shared,
+    which bounds the other set's size. Entries that no set of their shingle fits
+    go, twice, as each leaves fewer sets to fit.
+    """
+    reach = F.floor((F.col("size") - F.col("place")) * (100 + percent) / percent - F.col("size") + 1e-6)
+    for _ in range(2):
+        fits = entries.groupBy("shingle").agg(
+            F.min("component").alias("x_"), F.max("component").alias("y_"), F.min("size").alias("least_"), F.max(reach).alias("most_")
+        ).filter("x_ <> y_").drop("x_", "y_")
+        entries = written(entries.join(fits, "shingle").filter((reach >= F.col("least_")) & (F.col("size") <= F.col("most_"))).drop("least_", "most_"), "open-entries")
+    return entries
 
 
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
@@ -156,7 +185,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     schema = T.StructType(
         [T.StructField("id", texts.schema["id"].dataType), T.StructField("size", long), T.StructField("set_key", binary), T.StructField("group_key", binary), T.StructField("prefix", T.ArrayType(long, False)), T.StructField("parity", T.ArrayType(long, False))]
     )
-    signed = written(texts.mapInArrow(_signatures(levels, width, percent), schema), "signatures")
+    signed, drop_signed = temporary(texts.mapInArrow(_signatures(levels, width, percent), schema), "signatures")
     able = signed.filter("size > 0 and id is not null")
 
     # One row per distinct set, under the smallest id that has it, and per group of equal prefixes.
@@ -168,8 +197,9 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     # Prefix shingles that more than one distinct set has.
     entries = prefixes.select("gid", "members", F.posexplode("prefix").alias("place", "shingle"))
-    shared = written(entries.groupBy("shingle").agg(F.sum("members").alias("n")).filter("n > 1").select("shingle"), "shared-shingles")
-    entries = written(entries.drop("members").join(shared, "shingle"), "shared-prefixes")
+    shared, drop_shared = temporary(entries.groupBy("shingle").agg(F.sum("members").alias("n")).filter("n > 1").select("shingle"), "shared-shingles")
+    entries, drop_entries = temporary(entries.drop("members").join(shared, "shingle"), "shared-prefixes")
+    drop_shared()
 
     # The pivot that shares most of a group's prefix, if it shares enough to be worth a look.
     pivots = entries.groupBy("shingle").agg(F.min("gid").alias("pivot"))
@@ -181,33 +211,36 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     )
     to_first = members.filter("rep <> gid").select(F.col("rep").alias("a"), F.col("gid").alias("b"))
     pairs = written(to_pivot.union(to_first).distinct(), "pairs")
-    links = written(verified_links(pairs, able, texts, width, percent), "links")
+    links = verified_links(pairs, able, texts, width, percent)
     found = connected_components(links)
 
     # What is left: shingles that still connect members of different components.
     placed = members.join(found, members.rep == found.node, "left").select("gid", "size", "rep", F.coalesce("component", "rep").alias("component"))
-    spread = written(entries.join(placed, "gid"), "members")
-    mixed = spread.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("shingle")
-    spread = written(spread.join(mixed, "shingle"), "open-members")
+    spread = open_entries(entries.join(placed, "gid"), percent)
+    drop_entries()
     parts = spread.select("shingle", "component").distinct()
     side = lambda p: spread.select("shingle", *(F.col(c).alias(f"{p}_{c}") for c in ("component", "rep", "size", "place")))
     apart = parts.withColumnRenamed("component", "a_component").join(parts.withColumnRenamed("component", "b_component"), "shingle").filter("a_component < b_component")
     need = F.ceil(percent * (F.col("a_size") + F.col("b_size")) / (100 + percent) - 1e-6)
+    # A linked pair's first common shingle has enough places behind it in both sets.
+    behind = F.least(F.col("a_size") - F.col("a_place"), F.col("b_size") - F.col("b_place"))
     rest = (
         apart.join(side("a"), ["shingle", "a_component"]).join(side("b"), ["shingle", "b_component"])
-        .filter(100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
+        .filter(behind >= need)
         .groupBy(F.col("a_rep").alias("a"), F.col("b_rep").alias("b"), "a_size", "b_size")
-        .agg(F.count("*").alias("n"), F.max("a_place").alias("a_last"), F.max("b_place").alias("b_last"))
-        .filter(F.col("n") + F.least(F.col("a_size") - F.col("a_last"), F.col("b_size") - F.col("b_last")) - 1 >= need)
+        .agg(F.count("*").alias("n"), F.min(behind).alias("behind"))
+        .filter(F.col("n") + F.col("behind") - 1 >= need)
         .select("a", "b")
     )
     rest = written(rest.join(pairs, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
-        links = links.union(written(verified_links(rest, able, texts, width, percent), "links"))
+        links = links.union(verified_links(rest, able, texts, width, percent))
         found = connected_components(links)
+    every = written(signed.select("id", "size", "set_key"), "documents")
+    drop_signed()
 
     of_set = sets.join(found, sets.rep == found.node, "left").select("size", "set_key", F.coalesce("component", "rep").alias("component"))
-    every = signed.select("id", "size", "set_key").join(of_set, ["size", "set_key"], "left")
+    every = every.join(of_set, ["size", "set_key"], "left")
     return every.select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id")
     )
