@@ -145,10 +145,13 @@ def possible_links(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFra
 def verified_links(pairs: DataFrame, signed: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of ``pairs(a, b)`` whose documents' full shingle sets are similar enough, as a written table."""
     pairs, drop_pairs = temporary(possible_links(pairs, signed, percent), "possible-links")
+    named, drop_named = temporary(pairs.select("a").union(pairs.select("b")).distinct().toDF("id"), "named")
+    texts = texts.join(bounded_broadcast(named), "id", "left_semi")
     text = lambda x, name: texts.select(F.col("id").alias(x), F.col("text").cast("binary").alias(name))
     both = pairs.join(text("a", "x"), "a").join(text("b", "y"), "b")
     links = written(both.mapInArrow(_similar(width, percent), pairs.schema), "links")
     drop_pairs()
+    drop_named()
     return links
 
 
