@@ -48,13 +48,19 @@ def late_request_audit(requests: DataFrame) -> DataFrame:
     )
 
 
+def line_digest() -> Column:
+    """SHA-256 of a line's fields, each with its length before it, so that only equal lines agree."""
+    fields = [F.coalesce(F.concat(F.octet_length(f).cast("string"), F.lit(":"), F.col(f)), F.lit("-")) for f in LOG_FIELDS]
+    return F.unhex(F.sha2(F.concat(*fields), 256))
+
+
 def duplicate_line_audit(lines: DataFrame) -> DataFrame:
     """Per file, data lines that exactly repeat another line of the same file.
 
-    Lines are grouped on all fields (nulls group together), so each distinct
-    line becomes one row with its copy count before the per-file totals.
+    Lines are grouped on a digest of all fields (nulls group together), so each
+    distinct line becomes one short row with its copy count before the per-file totals.
     """
-    copies = lines.groupBy(*LOG_FIELDS, "file_name").agg(F.count(F.lit(1)).alias("_n"))
+    copies = lines.groupBy("file_name", line_digest().alias("_line")).agg(F.count(F.lit(1)).alias("_n"))
     per_file = copies.groupBy("file_name").agg(
         F.sum("_n").alias("lines"),
         F.count(F.lit(1)).alias("_distinct"),
