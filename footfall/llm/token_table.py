@@ -17,46 +17,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
-from tokenizers import Tokenizer
 
 from footfall.functions.joins import bounded_broadcast
 from footfall.llm.direct_codes import DirectCodes, encode
-from footfall.llm.pieces import PieceTable, cut, runs
+from footfall.llm.fingerprints import text_runs
+from footfall.llm.pieces import RUN_BYTES, piece_encoder
 
 SEGMENT_TOKENS = 1 << 20
 
 
-def _piece_encoder(vocabulary: bytes) -> PieceTable:
-    tokenizer = Tokenizer.from_buffer(vocabulary)
-
-    def ids(pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-
-    return PieceTable(ids)
-
-
 def _segments(vocabulary: bytes, end_id: int, schema: pa.Schema):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, part, first = _piece_encoder(vocabulary), TaskContext.get().partitionId(), 0
-        end = np.array([end_id], "<u4").tobytes()
+        encoder, part, first = piece_encoder(vocabulary), TaskContext.get().partitionId(), 0
         ids, tokens, size = [], [], 0
 
         def segment() -> pa.RecordBatch:
-            numbers = np.frombuffer(b"".join(tokens), "<u4")
-            ends = np.cumsum([len(t) // 4 for t in tokens])
+            numbers = np.concatenate(tokens)
+            ends = np.cumsum([len(t) for t in tokens])
             row = [[part], [first], [len(numbers)], [ids], [ends], [encode(numbers)]]
             return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(row, schema)], schema=schema)
 
         for batch in batches:
-            names, at = batch.column("id").to_pylist(), 0
-            for run in runs(batch.column("text").to_pylist()):
-                cuts = [cut(text) for text in run]
-                table.learn(cuts)
-                for pieces in cuts:
-                    ids.append(names[at])
-                    tokens.append(b"".join([*map(table.__getitem__, pieces), end]))
-                    size += len(tokens[-1]) // 4
-                    at += 1
+            names = batch.column("id").to_pylist()
+            for begin, run in text_runs(batch.column("text").cast(pa.binary()).to_pylist(), RUN_BYTES):
+                found, bounds = encoder.encode(run)
+                found = np.insert(found, bounds[1:], end_id)
+                bounds += np.arange(len(bounds))
+                for name, a, b in zip(names[begin:], bounds[:-1], bounds[1:]):
+                    ids.append(name)
+                    tokens.append(found[a:b])
+                    size += b - a
                     if size >= SEGMENT_TOKENS:
                         yield segment()
                         first += size
@@ -106,7 +96,8 @@ def read_documents(segments: DataFrame, id_col: str = "doc_id") -> DataFrame:
                 codes = DirectCodes(batch.column("codes")[i].as_py())
                 ends = batch.column("ends")[i].values.to_numpy()
                 begins = np.concatenate([[0], ends[:-1]])
-                tokens = [codes.take(np.arange(a, b)).astype("<u4").tobytes() for a, b in zip(begins, ends)]
+                numbers = codes.take(np.arange(len(codes))).astype("<u4").tobytes()
+                tokens = [numbers[4 * a:4 * b] for a, b in zip(begins.tolist(), ends.tolist())]
                 columns = [batch.column("ids")[i].values, pa.array(begins + batch.column("start")[i].as_py()), pa.array(tokens, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, [id_col, "start", "tokens"])
 

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from footfall.llm import direct_codes
 from footfall.llm.alignment import aligned_documents, byte_level_tokens, piece_tokens, rated_links
-from footfall.llm.pieces import cut
+from footfall.llm.pieces import PieceEncoder, cut
 from footfall.llm.sparse import Rows
 from footfall.llm.storage import written
 from footfall.llm.token_table import read_documents, read_segments, tokens_at, write_tokens
@@ -64,6 +64,31 @@ def _models(found=[]):
     return found
 
 
+@settings(deadline=None)
+@given(st.lists(st.text(alphabet="ab.' \n\t\x1c\x85\u2003\u3000é’1▁🎉", max_size=30), max_size=8))
+def test_runs_of_texts_are_encoded_like_each_text(texts):
+    ids, bounds = _encoder().encode([text.encode() for text in texts])
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == [_models()[0].encode(text).ids for text in texts]
+
+
+def test_repeated_pieces_reach_the_tokenizer_once_and_joined(monkeypatch):
+    encoder, given_texts = _encoder(), []
+    encoded = encoder._encoded
+    monkeypatch.setattr(encoder, "_encoded", lambda texts: given_texts.extend(texts) or encoded(texts))
+    texts = [" ".join(f"word{i % 500}" for i in range(5000)).encode()] * 3
+    encoder.encode(texts)
+    assert 0 < len(given_texts) < 20 and sum(map(len, given_texts)) < 5000
+    given_texts.clear()
+    encoder.encode(texts)
+    assert not given_texts
+
+
+def _encoder(found=[]):
+    if not found:
+        found.append(PieceEncoder(_models()[0].to_str().encode()))
+    return found[0]
+
+
 def test_stored_tokens_come_back_in_document_order(spark, docs, files):
     folder = fresh_dir(spark, "tokens")
     write_tokens(docs, files[0], folder, end_id=7)
