@@ -60,9 +60,19 @@ STAGES = [
 ]
 
 
+# Whole texts are long rows: Spark's usual 10,000 at once fill much memory, in its own process and in Python's.
+ROWS_AT_ONCE = 1_000
+
+
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents; each stage reads what the one before it wrote."""
     docs = table(spark, tables_dir, "documents")
-    for name, stage in STAGES:
-        docs = written(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, str(ROWS_AT_ONCE))
+    try:
+        for name, stage in STAGES:
+            docs = written(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+    finally:
+        spark.conf.set(setting, usual)
     return docs
